@@ -36,15 +36,18 @@ def explode_ngrams(df: DataFrame, text_col: str, ns: list[int], weight: Column |
                    ) -> DataFrame:
     """One row per n-gram occurrence: (n, ngram, weight) for every n in ``ns``."""
     words = sentences(F.col(text_col))
-    tagged = F.concat(*[F.transform(ngrams_of(words, n),
-                                    lambda g, n=n: F.struct(F.lit(n).alias("n"), g.alias("ngram")))
-                        for n in ns])
+    tagged = F.concat(*[_with_size(ngrams_of(words, n), n) for n in ns])
     w = F.lit(1).cast("bigint") if weight is None else weight
     return (df.where(F.col(text_col).isNotNull())
             .select(F.explode(tagged).alias("g"), w.alias("weight"))
             .select("g.n", "g.ngram", "weight"))
 
 
+def _with_size(grams: Column, n: int) -> Column:
+    size = F.lit(n)
+    return F.transform(grams, lambda g: F.struct(size.alias("n"), g.alias("ngram")))
+
+
 def space_tokens(text: Column) -> Column:
     """Tokens of a text split on the single space character (two spaces give an empty token)."""
     return F.split(text, " ", -1)

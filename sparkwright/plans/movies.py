@@ -361,3 +361,32 @@ select movie_id, cast(count(rating) as bigint) as ratings,
        cast(count(distinct user_id) as bigint) as raters, avg(rating) as avg_rating
 from ratings group by movie_id
 """
+
+
+# Reference SQL (DuckDB) for the phrase counts. DuckDB's regex engine has no look-around,
+# so apostrophes not standing between two letters are first turned into spaces.
+_NGRAMS_SQL = r"""
+with weights as ({weights}),
+sent as (select w, unnest(regexp_split_to_array(lower(tag), '[!?]')) as s from weights),
+cleaned as (
+  select w, regexp_replace(regexp_replace(regexp_replace(regexp_replace(s,
+      '(^|\PL)[''’]', '\1 ', 'g'), '(^|\PL)[''’]', '\1 ', 'g'),
+      '[''’](\PL|$)', ' \1', 'g'), '[''’](\PL|$)', ' \1', 'g') as s
+  from sent),
+words as (select w, regexp_extract_all(s, '[\pL\pN''’]+') as ws from cleaned),
+grams as (
+  select v.n, w, unnest([array_to_string(ws[i:i + v.n - 1], ' ') for i in range(1, len(ws) - v.n + 2)]) as ngram
+  from words, (values (2), (3), (4)) v(n) where len(ws) >= v.n),
+freq as (select n, ngram, sum(w) as f from grams group by n, ngram)
+select cast(n as integer) as n, cast(rank as integer) as rank, ngram, cast(f as bigint) as frequency
+from (select *, row_number() over (partition by n order by f desc, ngram) as rank from freq)
+where rank <= 5
+"""
+_RATED_WEIGHTS = """
+  select t.tag, count(*) as w from ratings r join tags t
+    on r.user_id = t.user_id and r.movie_id = t.movie_id
+  where t.tag is not null and {cond} group by t.tag"""
+TAG_NGRAMS_ALL_SQL = _NGRAMS_SQL.format(
+    weights="select tag, count(*) as w from tags where tag is not null group by tag")
+TAG_NGRAMS_GOOD_SQL = _NGRAMS_SQL.format(weights=_RATED_WEIGHTS.format(cond="r.rating >= 4"))
+TAG_NGRAMS_BAD_SQL = _NGRAMS_SQL.format(weights=_RATED_WEIGHTS.format(cond="r.rating <= 1"))
