@@ -1,0 +1,64 @@
+"""Bounded-memory frequent items (Misra-Gries summaries, mergeable).
+
+Each task folds its rows into at most ``capacity`` counters per group (for each group
+value, e.g. n-gram length): when the counters overflow, every counter is lowered by the
+(capacity+1)-th largest value and non-positive ones are dropped. Summaries of all tasks
+are then summed per key and cut to the top ``capacity`` per group, which is again a
+valid summary. Any key whose true weight exceeds ``total / (capacity + 1)`` survives,
+and a kept counter never exceeds the true weight.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkwright.operators.ranking import top_k_per_group
+
+
+def _trim(counts: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction of one group's counters to at most ``capacity`` entries."""
+    if len(counts) <= capacity:
+        return counts
+    ordered = counts.sort_values(ascending=False)
+    cut = ordered.iloc[capacity]
+    kept = ordered.iloc[:capacity] - cut
+    return kept[kept > 0]
+
+
+def _summarize(group: str, key: str, weight: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sums = pdf.groupby([group, key], sort=False)[weight].sum()
+            for g, part in sums.groupby(level=0, sort=False):
+                part = part.droplevel(0)
+                prev = state.get(g)
+                merged = part if prev is None else prev.add(part, fill_value=0)
+                state[g] = _trim(merged, capacity)
+        for g, counts in state.items():
+            if len(counts):
+                yield pd.DataFrame({group: g, key: counts.index.astype(object),
+                                    "estimate": counts.values.astype("int64")})
+    return run
+
+
+def frequent_items(df: DataFrame, group: str, key: str, weight: Column | None = None,
+                   capacity: int = 10_000) -> DataFrame:
+    """Candidate heavy keys per group: (group, key, estimate), at most ``capacity`` per group.
+
+    Memory per task and the merged result are bounded by ``capacity`` per group,
+    whatever the number of distinct keys.
+    """
+    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
+    rows = df.select(F.col(group), F.col(key), w.alias("_w"))
+    gtype = dict(rows.dtypes)[group]
+    schema = f"{group} {gtype}, {key} string, estimate bigint"
+    partial = rows.mapInPandas(_summarize(group, key, "_w", capacity), schema)
+    merged = partial.groupBy(group, key).agg(F.sum("estimate").alias("estimate"))
+    return top_k_per_group(merged, [group], [F.col("estimate").desc(), F.col(key).asc()], capacity).drop("rank")

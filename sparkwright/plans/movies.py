@@ -390,3 +390,25 @@ TAG_NGRAMS_ALL_SQL = _NGRAMS_SQL.format(
     weights="select tag, count(*) as w from tags where tag is not null group by tag")
 TAG_NGRAMS_GOOD_SQL = _NGRAMS_SQL.format(weights=_RATED_WEIGHTS.format(cond="r.rating >= 4"))
 TAG_NGRAMS_BAD_SQL = _NGRAMS_SQL.format(weights=_RATED_WEIGHTS.format(cond="r.rating <= 1"))
+
+
+def tag_ngrams_estimated(spark: SparkSession, data_dir: str, k: int = 5, capacity: int = 10_000
+                         ) -> DataFrame:
+    """Top ``k`` 2-, 3- and 4-word tag phrases with memory bounded by ``capacity`` per n.
+
+    Pass one keeps Misra-Gries counters per task and merges them into at most
+    ``capacity`` candidates per n; pass two counts the candidates exactly over all tag
+    rows through a broadcast semi-join whose size is bounded by ``3 * capacity``.
+    Every phrase holding more than 1/(capacity+1) of its n's occurrences is a candidate,
+    so the result is exact whenever the fifth phrase is that frequent.
+    """
+    from sparkwright.operators.sketches import frequent_items
+
+    tags = read_table(spark, data_dir, "tags").where(F.col("tag").isNotNull())
+    grams = explode_ngrams(tags, "tag", [2, 3, 4])
+    candidates = frequent_items(grams, "n", "ngram", capacity=capacity).select("n", "ngram")
+    exact = (grams.join(F.broadcast(candidates), ["n", "ngram"], "left_semi")
+             .groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("frequency")))
+    ranked = top_k_per_group(exact, ["n"], [F.col("frequency").desc(), F.col("ngram").asc()], k)
+    return ranked.select(F.col("n").cast("int").alias("n"), "ngram",
+                         F.col("frequency").cast("double").alias("frequency"))

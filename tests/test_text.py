@@ -96,3 +96,25 @@ def test_title_count_independent_of_partitioning(spark, sf001):
     first = title_count(spark, sf001).first()[0]
     second = title_count(spark, sf001).first()[0]
     assert first == second and first > 0
+
+
+def test_tag_ngrams_estimated_matches_exact(spark, sf001):
+    from sparkwright.plans.movies import tag_ngrams_all, tag_ngrams_estimated
+    exact = sorted((r["n"], r["ngram"], float(r["frequency"])) for r in tag_ngrams_all(spark, sf001).collect())
+    for capacity in (50, 10_000):
+        est = sorted(tuple(r) for r in tag_ngrams_estimated(spark, sf001, capacity=capacity).collect())
+        assert est == exact
+
+
+def test_frequent_items_bounded_and_keeps_heavy_keys(spark):
+    from sparkwright.operators.sketches import frequent_items
+    rows = [(2, "heavy")] * 300 + [(2, f"rare{i}") for i in range(500)] + [(3, "other")] * 5
+    df = spark.createDataFrame(rows, "n int, ngram string").repartition(4)
+    got = frequent_items(df, "n", "ngram", capacity=10).collect()
+    per_n = {}
+    for r in got:
+        per_n.setdefault(r["n"], []).append(r)
+    assert all(len(v) <= 10 for v in per_n.values())
+    heavy = [r for r in per_n[2] if r["ngram"] == "heavy"]
+    assert heavy and heavy[0]["estimate"] <= 300
+    assert [r["ngram"] for r in per_n[3]] == ["other"]
