@@ -34,20 +34,23 @@ def monthly_sentiment(ratings: DataFrame, tags: DataFrame, keep: Column) -> Data
     Per calendar (year, month) of ``rated_at`` (UTC): mean rating rounded half up to one
     decimal, max and min rating, number of pairs, the greatest tag (``max_tag``) and the
     tag in most pairs (``top_tag``, ties to the smallest). Ordered by year, month.
+
+    Plan: tags are reduced to (user, film, tag, copies); ratings are filtered in the scan
+    and shuffled once for the join; each joined row stands for ``copies`` pairs and is
+    folded into (year, month, tag) partial aggregates in the same stage.
     """
     day = utc_date_of_epoch(F.col("rated_at"))
     rated = (ratings.where(F.col("rated_at").isNotNull() & keep)
-             .groupBy("user_id", "movie_id", F.year(day).alias("year"), F.month(day).alias("month"))
-             .agg(F.count(F.lit(1)).alias("r_rows"), F.count("rating").alias("r_rated"),
-                  F.sum("rating").alias("r_sum"), F.max("rating").alias("r_max"),
-                  F.min("rating").alias("r_min")))
-    tagged = tags.groupBy("user_id", "movie_id", "tag").agg(F.count(F.lit(1)).alias("t_rows"))
+             .select("user_id", "movie_id", "rating", F.year(day).alias("year"),
+                     F.month(day).alias("month")))
+    tagged = tags.groupBy("user_id", "movie_id", "tag").agg(F.count(F.lit(1)).alias("copies"))
     pairs = rated.join(tagged, ["user_id", "movie_id"])
+    copies = F.col("copies")
     by_tag = (pairs.groupBy("year", "month", "tag")
-              .agg(F.sum(F.col("r_rows") * F.col("t_rows")).alias("pairs"),
-                   F.sum(F.col("r_rated") * F.col("t_rows")).alias("rated"),
-                   F.sum(F.col("r_sum") * F.col("t_rows")).alias("rating_sum"),
-                   F.max("r_max").alias("max_rating"), F.min("r_min").alias("min_rating")))
+              .agg(F.sum(copies).alias("pairs"),
+                   F.sum(F.when(F.col("rating").isNotNull(), copies)).alias("rated"),
+                   F.sum(F.col("rating") * copies).alias("rating_sum"),
+                   F.max("rating").alias("max_rating"), F.min("rating").alias("min_rating")))
     tag_rank = F.when(F.col("tag").isNotNull(),
                       F.struct((-F.col("pairs")).alias("neg_pairs"), F.col("tag").alias("tag")))
     monthly = (by_tag.groupBy("year", "month")
@@ -119,13 +122,17 @@ def top_ngrams(weighted_texts: DataFrame, text_col: str, weight_col: str,
 
 
 def rated_tag_weights(ratings: DataFrame, tags: DataFrame, keep: Column) -> DataFrame:
-    """Distinct tag texts with the number of rating-tag pairs (rating kept by ``keep``) carrying them."""
+    """Distinct tag texts with the number of rating-tag pairs (rating kept by ``keep``) carrying them.
+
+    Ratings are reduced per (user, film) - partial aggregation absorbs repeated rows and
+    hot films - and that result is already partitioned for the join, so each side is
+    shuffled once.
+    """
     rated = (ratings.where(keep).groupBy("user_id", "movie_id")
              .agg(F.count(F.lit(1)).alias("r_rows")))
-    tagged = (tags.where(F.col("tag").isNotNull()).groupBy("user_id", "movie_id", "tag")
-              .agg(F.count(F.lit(1)).alias("t_rows")))
+    tagged = tags.where(F.col("tag").isNotNull()).select("user_id", "movie_id", "tag")
     return (rated.join(tagged, ["user_id", "movie_id"])
-            .groupBy("tag").agg(F.sum(F.col("r_rows") * F.col("t_rows")).alias("weight")))
+            .groupBy("tag").agg(F.sum("r_rows").alias("weight")))
 
 
 def tag_ngrams_good(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
