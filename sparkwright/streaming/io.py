@@ -70,6 +70,26 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery
     return query
 
 
+def drain(query: StreamingQuery) -> StreamingQuery:
+    """Let a running query process everything its sources hold now, then stop it.
+
+    For bounded inputs run on a processing-time trigger: micro-batches keep their interval
+    and the query ends once the input is consumed.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
+def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
+    """``run`` for ``availableNow`` queries (``trigger=None``), ``drain`` for interval triggers."""
+    return run(query) if trigger is None else drain(query)
+
+
 def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
             trigger: str | None = BATCH_INTERVAL, name: str | None = None) -> StreamingQuery:
     """Append every row to files under ``path``; exactly once across restarts.

@@ -87,48 +87,51 @@ def archive_hashtags(stream: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
-def stream_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hashtags(spark: SparkSession, data_dir: str, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Every hashtag occurrence of the post stream, archived as text lines per batch."""
     out, ckpt = _paths(spark, "hashtags")
-    io.run(archive_hashtags(io.table_stream(spark, data_dir, "posts"), out, ckpt, trigger=None))
+    io.finish(archive_hashtags(io.table_stream(spark, data_dir, "posts"), out, ckpt, trigger=trigger), trigger)
     return spark.read.parquet(f"{out}/rows").drop("batch_id")
 
 
 def stream_filter_posts(spark: SparkSession, data_dir: str,
-                        keywords: tuple[str, ...] = ("spark", "launch")) -> DataFrame:
+                        keywords: tuple[str, ...] = ("spark", "launch"),
+                        trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Posts of the stream mentioning any keyword, appended exactly once to Parquet files."""
     out, ckpt = _paths(spark, "filter_posts")
     kept = filter_posts(io.table_stream(spark, data_dir, "posts"), list(keywords))
-    io.run(io.archive(kept, out, ckpt, trigger=None))
+    io.finish(io.archive(kept, out, ckpt, trigger=trigger), trigger)
     return spark.read.schema("post_id bigint, ts timestamp, author string, text string").parquet(out)
 
 
-def _hashtag_window_counts(spark: SparkSession, data_dir: str, size: str, slide: str) -> DataFrame:
+def _hashtag_window_counts(spark: SparkSession, data_dir: str, size: str, slide: str,
+                           trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     out, ckpt = _paths(spark, "hashtag_counts")
     counts = windowed_counts(hashtags(io.table_stream(spark, data_dir, "posts")), "hashtag", size, slide)
-    io.run(io.versioned(counts, out, ckpt, output_mode="update", trigger=None))
+    io.finish(io.versioned(counts, out, ckpt, output_mode="update", trigger=trigger), trigger)
     return io.latest_by_key(spark, out, ["window_start", "window_end", "hashtag"])
 
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW,
-                          slide: str = SLIDE) -> DataFrame:
+                          slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Sliding 60-second hashtag counts every 2 seconds."""
-    return _hashtag_window_counts(spark, data_dir, size, slide)
+    return _hashtag_window_counts(spark, data_dir, size, slide, trigger)
 
 
 def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str = WINDOW,
-                    slide: str = SLIDE) -> DataFrame:
+                    slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Top ten hashtags per sliding window with the window's distinct hashtag count.
 
     The windowed counts stream to a versioned sink; ranking the final counts covers the
     windows still open when the input ends (``trending_reports`` is the live form).
     """
-    counts = _hashtag_window_counts(spark, data_dir, size, slide)
+    counts = _hashtag_window_counts(spark, data_dir, size, slide, trigger)
     return rank_windows(counts, k)
 
 
 def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW,
-                                      slide: str = SLIDE, relative_error: float = 0.01) -> DataFrame:
+                                      slide: str = SLIDE, relative_error: float = 0.01,
+                                      trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Estimated distinct hashtags per sliding window, from fixed-size HyperLogLog++ state."""
     out, ckpt = _paths(spark, "distinct_hashtags")
     tags = hashtags(io.table_stream(spark, data_dir, "posts")).withWatermark("ts", LATENESS)
@@ -137,16 +140,16 @@ def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size:
            .agg(F.approx_count_distinct("hashtag", relative_error).alias("distinct_tags"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "distinct_tags"))
-    io.run(io.versioned(est, out, ckpt, output_mode="update", trigger=None))
+    io.finish(io.versioned(est, out, ckpt, output_mode="update", trigger=trigger), trigger)
     return io.latest_by_key(spark, out, ["window_start", "window_end"])
 
 
-def stream_running_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_hashtags(spark: SparkSession, data_dir: str, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Running count of every hashtag; only changed keys are written per batch (update mode)."""
     out, ckpt = _paths(spark, "running_hashtags")
     tags = hashtags(io.table_stream(spark, data_dir, "posts"))
     counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
-    io.run(io.versioned(counts, out, ckpt, output_mode="update", trigger=None))
+    io.finish(io.versioned(counts, out, ckpt, output_mode="update", trigger=trigger), trigger)
     return io.latest_by_key(spark, out, ["hashtag"])
 
 
