@@ -157,3 +157,20 @@ def load_passengers(spark: SparkSession, data_dir: str, table: str = "passengers
     use_database(spark, ANALYTICS_DATABASE)
     save_table(parse_passengers(read_table(spark, data_dir, "passengers"), strict=strict), table)
     return spark.table(table)
+
+
+# Reference SQL (DuckDB) over the raw tables for what each load leaves in its table.
+RATINGS_LOAD_SQL = "select * from ratings where rating is not null and rating between 0.5 and 5.0"
+TAGS_LOAD_SQL = "select * from tags"
+MOVIE_USERS_LOAD_SQL = "select * from movie_users"
+FILMS_LOAD_SQL = "select * from films"
+BIDS_LOAD_SQL = "select * from bids"
+INCIDENTS_LOAD_SQL = "select * from incidents"
+SHOP_ORDERS_LOAD_SQL = "select * from shop_orders"
+CHECKINS_LOAD_SQL = "select * from checkins where place_id is not null"
+CATALOG_TABLES_SQL = """
+select table_name, column_name, cast(ordinal_position as integer) as position,
+       case lower(data_type) when 'varchar' then 'string' else lower(data_type) end as data_type
+from information_schema.columns
+where table_name in ('movie_users', 'films', 'ratings', 'tags')
+"""

@@ -40,7 +40,8 @@ def _cell(v):
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.astype(object).itertuples(index=False):
-        out.append(tuple(None if (x is None or (isinstance(x, float) and math.isnan(x))) or x is pd.NaT
+        out.append(tuple(None if (x is None or x is pd.NA or x is pd.NaT
+                                  or (isinstance(x, float) and math.isnan(x)))
                          else _cell(x) for x in rec))
     return sorted(out, key=repr)
 
