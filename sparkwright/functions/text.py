@@ -56,6 +56,13 @@ def space_tokens(text: Column) -> Column:
 TITLE_WORD = "([\\p{L}\\p{Nd}_]+)"
 
 
+def tokens(df: DataFrame, col: str, keep: Column | None = None, name: str = "token") -> DataFrame:
+    """One row per space-separated token of ``col`` (other columns kept), filtered by ``keep``
+    (a condition on the token column ``name``)."""
+    out = df.withColumn(name, F.explode(space_tokens(F.col(col))))
+    return out if keep is None else out.where(keep)
+
+
 def name_title(name: Column) -> Column:
     """First run of word characters (letters, digits, underscore) after the first comma.
 

@@ -107,3 +107,18 @@ def flag_counts(df: DataFrame, flags: list[str], key: str = "flag",
     """
     counts = df.agg(*[F.count_if(F.col(f) == 1).alias(f) for f in flags])
     return counts.unpivot([], flags, key, name).select(key, F.col(name).cast("bigint").alias(name))
+
+
+def count_by_date(df: DataFrame, date: str, among: DataFrame | None = None,
+                  name: str = "count") -> DataFrame:
+    """Rows per date, optionally only for dates present in ``among`` (a semi-join)."""
+    rows = df if among is None else df.join(among.select(date).distinct(), date, "left_semi")
+    return rows.groupBy(date).agg(F.count(F.lit(1)).alias(name))
+
+
+def stack(*dfs: DataFrame) -> DataFrame:
+    """Union by column name that keeps duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

@@ -23,3 +23,21 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: list[str] | str | Colum
     """Join a large table to a lookup, broadcasting the lookup when its size is proven small."""
     side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
     return facts.join(side, on, how)
+
+
+def tagged_ratings(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Every rating paired with every tag of the same (user_id, movie_id): full fan-out.
+
+    A rating with three tags appears three times; untagged ratings and unrated tags drop
+    out. Aggregating jobs reduce both sides per key before joining instead of using this.
+    """
+    return ratings.join(tags.select("user_id", "movie_id", "tag", "tagged_at"),
+                        ["user_id", "movie_id"], "inner")
+
+
+def with_district(incidents: DataFrame, districts: DataFrame,
+                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Incidents joined to the address lookup: address, district (from the lookup), category."""
+    joined = join_lookup(incidents.select("pd_id", "address", "category"),
+                         districts.select("address", "district"), "address", "inner", max_rows)
+    return joined.select("pd_id", "address", "district", "category")

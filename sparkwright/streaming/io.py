@@ -103,6 +103,29 @@ def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     return _trigger(writer, trigger).start()
 
 
+def write_text_stream(stream: DataFrame, column: str, path: str, checkpoint: str,
+                      trigger: str | None = BATCH_INTERVAL) -> StreamingQuery:
+    """Append one text line per row (the value of ``column``) to files under ``path``."""
+    return archive(stream.select(F.col(column).cast("string").alias("value")), path, checkpoint,
+                   fmt="text", trigger=trigger)
+
+
+def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+                   output_mode: str = "append", trigger: str | None = BATCH_INTERVAL) -> StreamingQuery:
+    """Call ``fn(batch_df, batch_id)`` for every micro-batch; make ``fn`` idempotent on the id."""
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(fn)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+def console(stream: DataFrame, output_mode: str = "update", rows: int = 20,
+            trigger: str | None = BATCH_INTERVAL) -> StreamingQuery:
+    """Print each micro-batch's output on the driver console (for watching a live stream)."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", rows).option("truncate", "false"))
+    return _trigger(writer, trigger).start()
+
+
 def write_versioned(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch into its own folder, replacing a replay of the same batch."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

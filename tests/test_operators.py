@@ -96,3 +96,47 @@ def test_vote_counts_long_form(spark):
     second = spark.createDataFrame([(0, "A"), (1, "A")], "row_id int, predicted_place string")
     got = {(r["row_id"], r["predicted_place"]): r["votes"] for r in vote_counts(first, second).collect()}
     assert got == {(0, "A"): 2, (1, "A"): 1, (1, "B"): 1}
+
+
+def test_tagged_ratings_fan_out(spark):
+    from sparkwright.operators.joins import tagged_ratings
+    ratings = spark.createDataFrame([(1, 10, 4.5, 0), (1, 11, 2.0, 0), (2, 10, 1.0, 0)],
+                                    "user_id long, movie_id long, rating double, rated_at long")
+    tags = spark.createDataFrame([(1, 10, "a", 0), (1, 10, "b", 0), (1, 10, "c", 0), (3, 10, "x", 0)],
+                                 "user_id long, movie_id long, tag string, tagged_at long")
+    assert tagged_ratings(ratings, tags).count() == 3
+
+
+def test_with_district_repeats_and_drops(spark):
+    from sparkwright.operators.joins import with_district
+    inc = spark.createDataFrame([(1, "a st", "THEFT"), (2, "b st", "FRAUD"), (3, "c st", "ARSON")],
+                                "pd_id long, address string, category string")
+    lookup = spark.createDataFrame([("N", "a st"), ("S", "a st"), ("E", "b st"), ("E", "b st")],
+                                   "district string, address string")
+    got = sorted(tuple(r) for r in with_district(inc, lookup).collect())
+    assert got == [(1, "a st", "N", "THEFT"), (1, "a st", "S", "THEFT"),
+                   (2, "b st", "E", "FRAUD"), (2, "b st", "E", "FRAUD")]
+
+
+def test_count_by_date_among_and_stack(spark):
+    df = spark.createDataFrame([("d1",), ("d1",), ("d2",), ("d3",)], "day string")
+    among = spark.createDataFrame([("d1",), ("d3",), ("d3",)], "day string")
+    got = {r["day"]: r["count"] for r in agg.count_by_date(df, "day", among).collect()}
+    assert got == {"d1": 2, "d3": 1}
+    assert agg.stack(df, df, among).count() == 11
+
+
+def test_register_function_vectorized(spark):
+    from sparkwright.functions.udfs import register_function
+    register_function(spark, "shout", lambda s: s.str.upper() + "!", "string")
+    assert spark.sql("select shout('hi') as v").first()["v"] == "HI!"
+
+
+def test_tokens_and_running_total_with_first(spark):
+    from sparkwright.functions.text import tokens
+    from sparkwright.streaming.logs import running_total_with_first
+    df = spark.createDataFrame([(3, "b x"), (1, "a x"), (2, "x")], "seq long, line string")
+    toks = tokens(df, "line", F.col("token") == "x")
+    got = {r["token"]: (r["total"], r["first_line"])
+           for r in running_total_with_first(toks.withColumn("one", F.lit(1)), "token", "one", "line", "seq").collect()}
+    assert got == {"x": (3, "a x")}

@@ -129,3 +129,20 @@ def test_trending_reports_close_windows_once(spark, scratch_dir):
         ("#x", 2, 3), ("#y", 1, 3), ("#z", 1, 3)]
     per_window = reports.groupBy("window_start", "rank").count().where("count > 1")
     assert per_window.count() == 0
+
+
+def test_text_stream_and_for_each_batch(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    _write_parts(spark, read_table(spark, sf0001, "posts"), src, "post_id", 2)
+    text_out, text_ck = os.path.join(scratch_dir, "text"), os.path.join(scratch_dir, "text_ck")
+    tags = posts.hashtags(io.folder_stream(spark, src, "posts"))
+    io.run(io.write_text_stream(tags, "hashtag", text_out, text_ck, trigger=None))
+    written = sorted(r["value"] for r in spark.read.text(text_out).collect())
+    expected = sorted(r["hashtag"] for r in posts.hashtags(read_table(spark, sf0001, "posts")).collect())
+    assert written == expected
+    seen = []
+    batch_ck = os.path.join(scratch_dir, "batch_ck")
+    io.run(io.for_each_batch(io.folder_stream(spark, src, "posts"),
+                             lambda df, batch_id: seen.append((batch_id, df.count())), batch_ck, trigger=None))
+    assert [b for b, _ in seen] == [0, 1]
+    assert sum(n for _, n in seen) == read_table(spark, sf0001, "posts").count()
