@@ -116,3 +116,26 @@ def approx_bidders_per_item_type(spark: SparkSession, data_dir: str,
     """Estimated distinct non-null bidders per item type (HyperLogLog++, fixed-size sketches)."""
     return (read_table(spark, data_dir, "bids").groupBy("item_type")
             .agg(F.approx_count_distinct("bidder", relative_error).alias("bidders")))
+
+
+def bids_per_auction_histogram(spark: SparkSession, data_dir: str, bins: int = 10, low: float = 0.0,
+                               high: float = 100.0) -> DataFrame:
+    """Equal-width histogram of the number of bid rows per auction, with underflow and
+    overflow buckets: shows how skewed auction sizes are before choosing a partitioning."""
+    from sparkwright.operators.aggregates import histogram
+
+    sizes = read_table(spark, data_dir, "bids").groupBy("auction_id").agg(F.count(F.lit(1)).alias("bids"))
+    return histogram(sizes, "bids", bins, low, high, "auctions")
+
+
+BIDS_PER_AUCTION_HISTOGRAM_SQL = """
+with sizes as (select count(*) as s from bids group by auction_id),
+b as (select case when s < 0 then 0 when s >= 100 then 11 else cast(floor(s / 10.0) as integer) + 1 end as bucket
+      from sizes),
+grid as (select cast(range as integer) as bucket from range(0, 12))
+select g.bucket,
+       case when g.bucket between 1 and 10 then (g.bucket - 1) * 10.0 when g.bucket = 11 then 100.0 end as lower,
+       case when g.bucket between 1 and 10 then g.bucket * 10.0 when g.bucket = 0 then 0.0 end as upper,
+       cast(count(b.bucket) as bigint) as auctions
+from grid g left join b on g.bucket = b.bucket group by g.bucket
+"""

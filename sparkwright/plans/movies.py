@@ -419,3 +419,8 @@ def tag_ngrams_estimated(spark: SparkSession, data_dir: str, k: int = 5, capacit
     ranked = top_k_per_group(exact, ["n"], [F.col("frequency").desc(), F.col("ngram").asc()], k)
     return ranked.select(F.col("n").cast("int").alias("n"), "ngram",
                          F.col("frequency").cast("double").alias("frequency"))
+
+# The bounded-memory job recounts its candidates exactly, so its reference is the exact top five.
+TAG_NGRAMS_ESTIMATED_SQL = f"""
+select n, ngram, cast(frequency as double) as frequency from ({TAG_NGRAMS_ALL_SQL})
+"""
