@@ -146,3 +146,23 @@ def test_text_stream_and_for_each_batch(spark, sf0001, scratch_dir):
                              lambda df, batch_id: seen.append((batch_id, df.count())), batch_ck, trigger=None))
     assert [b for b, _ in seen] == [0, 1]
     assert sum(n for _, n in seen) == read_table(spark, sf0001, "posts").count()
+
+
+def test_late_row_within_lateness_is_counted(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    base = pd.Timestamp("2026-03-02 01:00:00", tz="UTC")
+    # made-up log lines for the test: the second file carries a row 15 minutes late
+    first = pd.DataFrame({"seq": [1, 2], "ts": [base, base + pd.Timedelta(minutes=20)],
+                          "line": ["a ERROR x", "b ERROR y"]})
+    second = pd.DataFrame({"seq": [3], "ts": [base + pd.Timedelta(minutes=5)], "line": ["c ERROR z"]})
+    first.to_parquet(os.path.join(src, "part-000.parquet"), **US)
+    io.run(io.versioned(logs.windowed_counts(logs.error_tokens(io.folder_stream(spark, src, "log_lines")),
+                                             "token", "10 seconds", "2 seconds"), out, ckpt, trigger=None))
+    second.to_parquet(os.path.join(src, "part-001.parquet"), **US)
+    io.run(io.versioned(logs.windowed_counts(logs.error_tokens(io.folder_stream(spark, src, "log_lines")),
+                                             "token", "10 seconds", "2 seconds"), out, ckpt, trigger=None))
+    got = io.latest_by_key(spark, out, ["window_start", "window_end", "token"])
+    late = got.where(F.col("window_start") <= F.lit((base + pd.Timedelta(minutes=5)).to_pydatetime()))
+    late = late.where(F.col("window_end") > F.lit((base + pd.Timedelta(minutes=5)).to_pydatetime()))
+    assert late.count() == 5 and {r["occurrences"] for r in late.collect()} == {1}

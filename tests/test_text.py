@@ -118,3 +118,38 @@ def test_frequent_items_bounded_and_keeps_heavy_keys(spark):
     heavy = [r for r in per_n[2] if r["ngram"] == "heavy"]
     assert heavy and heavy[0]["estimate"] <= 300
     assert [r["ngram"] for r in per_n[3]] == ["other"]
+
+
+def _brute_force_titles(lines):
+    import re
+    rows = []
+    word = re.compile(r"[^\W]+", re.UNICODE)
+    for line in lines:
+        if line is None or line == "" or line == PASSENGER_HEADER:
+            continue
+        fields = next(csv.reader(io.StringIO(line)))
+        if len(fields) != 12:
+            continue
+        name = fields[3] or None
+        title = None
+        if name is not None and "," in name:
+            m = word.search(name.split(",", 1)[1])
+            title = m.group(0) if m else None
+        rows.append((int(fields[0]), name, title))
+    return rows
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_passenger_titles_brute_force(spark, request, where):
+    from sparkwright.plans.passengers import passenger_titles, title_count, title_counts
+    from sparkwright.sources.tables import read_table
+    data = request.getfixturevalue(where)
+    lines = [r["line"] for r in read_table(spark, data, "passengers").collect()]
+    expected = _brute_force_titles(lines)
+    got = sorted(tuple(r) for r in passenger_titles(spark, data).collect())
+    assert got == sorted(expected)
+    mr = sum(1 for _, _, t in expected if t == "Mr")
+    assert title_count(spark, data).first()["passengers"] == mr
+    per_title = {r["title"]: r["passengers"] for r in title_counts(spark, data).collect()}
+    assert sum(per_title.values()) == len(expected)
+    assert per_title.get("Mr", 0) == mr
