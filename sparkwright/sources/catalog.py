@@ -64,6 +64,19 @@ def load_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
     df.select(*target.columns).write.insertInto(table, overwrite=overwrite)
 
 
+def load_file(spark: SparkSession, table: str, path: str, sep: str = ",", overwrite: bool = False,
+              header: bool = False, hive_text: bool = False) -> None:
+    """Read delimited text at ``path`` with the table's own schema and load it into the table.
+
+    The files are copied into the table; the source files stay where they are.
+    """
+    from sparkwright.sources.tables import read_delimited
+
+    schema = spark.table(table).schema
+    rows = read_delimited(spark, path, schema, sep=sep, header=header, hive_text=hive_text)
+    load_into(rows, table, overwrite=overwrite)
+
+
 def save_table(df: DataFrame, table: str, mode: str = "overwrite") -> None:
     """Write rows to a named managed table, creating it on first use."""
     df.write.mode(mode).format("parquet").saveAsTable(table)

@@ -101,3 +101,20 @@ def test_json_round_trip(spark, sf0001, scratch_dir):
     assert [r["rank"] for r in sorted(first, key=lambda r: r["rank"])] == list(range(1, len(first) + 1))
     write_json(spark.createDataFrame([(1,)], "a int"), os.path.join(scratch_dir, "one"))
     assert spark.read.json(os.path.join(scratch_dir, "one")).first()["a"] == 1
+
+
+def test_load_file_overwrite_and_append(spark, scratch_dir):
+    from sparkwright.sources.catalog import create_table, load_file
+    use_database(spark, "load_file_db")
+    create_table(spark, "ratings_text", schemas.RATINGS, comment="ratings loaded from text")
+    path = os.path.join(scratch_dir, "ratings.csv")
+    # made-up ratings for the test, one with an empty time
+    with open(path, "w") as f:
+        f.write("1,10,4.5,1200000000\n2,10,1.0,\n3,11,5.0,1300000000\n")
+    load_file(spark, "ratings_text", path, overwrite=True)
+    load_file(spark, "ratings_text", path)
+    assert spark.table("ratings_text").count() == 6
+    load_file(spark, "ratings_text", path, overwrite=True)
+    rows = sorted(tuple(r) for r in spark.table("ratings_text").collect())
+    assert rows == [(1, 10, 4.5, 1200000000), (2, 10, 1.0, None), (3, 11, 5.0, 1300000000)]
+    assert os.path.exists(path)
