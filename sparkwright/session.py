@@ -40,8 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A stable path under the shared folder, e.g. for a model or a named checkpoint."""
-    return "/".join([shared_dir(spark), "sparkwright", *parts])
+    """A stable path under the shared folder, e.g. for a model or a named checkpoint.
+
+    The sub-folder is ``sparkwright`` unless the session sets ``sparkwright.workspace``,
+    which separates the work (saved models, runs) of different users or environments.
+    """
+    workspace = spark.conf.get("sparkwright.workspace", None) or "sparkwright"
+    return "/".join([shared_dir(spark), workspace, *parts])
 
 
 def run_path(spark: SparkSession, name: str) -> str:

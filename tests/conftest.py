@@ -20,8 +20,9 @@ def spark():
                             spark__sql__warehouse__dir=f"{scratch}/warehouse",
                             spark__driver__memory="8g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
+    session.conf.set("sparkwright.workspace", f"tests-{os.path.basename(scratch)}")
     yield session
 
 
