@@ -21,6 +21,10 @@ from sparkwright.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 MOVIE_DATABASE = "movielens"
+# Ratings and tags are bucketed alike on their pair key, so joins of the loaded tables need
+# no shuffle. Size the count so that one bucket file of the larger table stays near 128-512 MB.
+PAIR_KEY = ["user_id", "movie_id"]
+PAIR_BUCKETS = 64
 ANALYTICS_DATABASE = "analytics"
 
 
@@ -37,7 +41,8 @@ def _mode(overwrite: bool) -> str:
 
 
 def load_ratings(spark: SparkSession, data_dir: str, table: str = "ratings",
-                 quarantine: str = "ratings_quarantine", overwrite: bool = True) -> LoadResult:
+                 quarantine: str = "ratings_quarantine", overwrite: bool = True,
+                 buckets: int = PAIR_BUCKETS) -> LoadResult:
     """Accept ratings on the scale [0.5, 5.0]; quarantine the rest with a reason.
 
     Accepted rows are written unchanged (repeats and re-ratings kept). Both tables are
@@ -47,7 +52,7 @@ def load_ratings(spark: SparkSession, data_dir: str, table: str = "ratings",
     on_scale = F.col("rating").isNotNull() & F.col("rating").between(0.5, 5.0)
     reason = (F.when(F.col("rating").isNull(), F.lit("rating is null"))
               .otherwise(F.lit("rating outside [0.5, 5.0]")))
-    save_table(raw.where(on_scale), table, _mode(overwrite))
+    save_table(raw.where(on_scale), table, _mode(overwrite), bucket_by=PAIR_KEY, buckets=buckets)
     save_table(raw.where(~F.coalesce(on_scale, F.lit(False))).withColumn("reason", reason),
                quarantine, _mode(overwrite))
     accepted = spark.table(table).count()
@@ -56,9 +61,11 @@ def load_ratings(spark: SparkSession, data_dir: str, table: str = "ratings",
     return LoadResult(table, accepted, rejected, quarantine)
 
 
-def load_tags(spark: SparkSession, data_dir: str, table: str = "tags", overwrite: bool = True) -> LoadResult:
-    """Tags as they are, into a table declared with a comment if absent."""
-    create_table(spark, table, schemas.TAGS, comment="Free-text tags viewers gave to films")
+def load_tags(spark: SparkSession, data_dir: str, table: str = "tags", overwrite: bool = True,
+              buckets: int = PAIR_BUCKETS) -> LoadResult:
+    """Tags as they are, into a table declared with a comment if absent (bucketed like ratings)."""
+    create_table(spark, table, schemas.TAGS, comment="Free-text tags viewers gave to films",
+                 bucket_by=PAIR_KEY, buckets=buckets)
     load_into(read_table(spark, data_dir, "tags"), table, overwrite=overwrite)
     return LoadResult(table, spark.table(table).count())
 

@@ -37,10 +37,19 @@ def use_database(spark: SparkSession, name: str, location: str | None = None) ->
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, comment: str | None = None,
-                 fmt: str = "parquet") -> None:
-    """Declare a managed table if it does not exist yet, with an optional table comment."""
+                 fmt: str = "parquet", bucket_by: list[str] | None = None, buckets: int = 0) -> None:
+    """Declare a managed table if it does not exist yet, with an optional table comment.
+
+    With ``bucket_by`` the table is hash-bucketed on those columns into ``buckets`` files
+    per write; two tables bucketed alike on a join key are joined without a shuffle.
+    """
     comment_sql = f" COMMENT {_quote(comment)}" if comment else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl(schema)}) USING {fmt}{comment_sql}")
+    bucket_sql = ""
+    if bucket_by:
+        cols = ", ".join(f"`{c}`" for c in bucket_by)
+        bucket_sql = f" CLUSTERED BY ({cols}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl(schema)}) USING {fmt}"
+              f"{bucket_sql}{comment_sql}")
 
 
 def create_external_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
@@ -77,9 +86,13 @@ def load_file(spark: SparkSession, table: str, path: str, sep: str = ",", overwr
     load_into(rows, table, overwrite=overwrite)
 
 
-def save_table(df: DataFrame, table: str, mode: str = "overwrite") -> None:
-    """Write rows to a named managed table, creating it on first use."""
-    df.write.mode(mode).format("parquet").saveAsTable(table)
+def save_table(df: DataFrame, table: str, mode: str = "overwrite",
+               bucket_by: list[str] | None = None, buckets: int = 0) -> None:
+    """Write rows to a named managed table, creating it on first use (optionally bucketed)."""
+    writer = df.write.mode(mode).format("parquet")
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by)
+    writer.saveAsTable(table)
 
 
 def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:

@@ -118,3 +118,26 @@ def test_load_file_overwrite_and_append(spark, scratch_dir):
     rows = sorted(tuple(r) for r in spark.table("ratings_text").collect())
     assert rows == [(1, 10, 4.5, 1200000000), (2, 10, 1.0, None), (3, 11, 5.0, 1300000000)]
     assert os.path.exists(path)
+
+
+def test_loaded_pair_tables_join_without_shuffle(spark, sf0001):
+    from sparkwright.plans.movies import monthly_sentiment
+    from tests.oracle import assert_same, duckdb_over
+    from sparkwright.plans.movies import MONTHLY_SENTIMENT_HIGH_SQL
+    use_database(spark, "bucketed_pairs")
+    loads.load_ratings(spark, sf0001)
+    loads.load_tags(spark, sf0001)
+    result = monthly_sentiment(spark.table("ratings"), spark.table("tags"), F.col("rating") >= 4.5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        join_part = plan[plan.index("SortMergeJoin"):]
+        assert "Exchange hashpartitioning(user_id" not in join_part
+        ratings_all = read_table(spark, sf0001, "ratings")
+        assert spark.table("ratings").count() == ratings_all.where(F.col("rating").between(0.5, 5.0)).count()
+        con = duckdb_over(sf0001)
+        con.execute("create or replace view ratings as select * from read_parquet("
+                    f"'{sf0001}/ratings.parquet') where rating between 0.5 and 5.0")
+        assert_same(result, con, MONTHLY_SENTIMENT_HIGH_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
