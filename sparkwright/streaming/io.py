@@ -147,12 +147,43 @@ def versioned(stream: DataFrame, path: str, checkpoint: str, output_mode: str =
     return _trigger(writer, trigger).start()
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest micro-batch (for ``update`` mode outputs)."""
-    rows = spark.read.parquet(path)
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values + ["batch_id"]])
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: list[str],
+                  snapshot: str | None = None) -> DataFrame:
+    """Per key, the row written by the latest micro-batch (for ``update`` mode outputs).
+
+    With ``snapshot`` (written by ``compact``), only micro-batches newer than the snapshot
+    are read next to it, so the cost follows the live keys rather than the whole history.
+    """
+    rows = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
+    return _latest(rows, keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], snapshot: str,
+            previous: str | None = None) -> str:
+    """Write the latest row per key (with its batch id) to ``snapshot``.
+
+    ``previous`` is an earlier snapshot to start from. After this, micro-batch folders
+    up to the snapshot's batch id are no longer needed by ``latest_by_key``.
+    """
+    rows = spark.read.parquet(path)
+    if previous is not None:
+        base = spark.read.parquet(previous)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
+    _latest(rows, keys).write.mode("overwrite").parquet(snapshot)
+    return snapshot
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:

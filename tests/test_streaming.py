@@ -166,3 +166,26 @@ def test_late_row_within_lateness_is_counted(spark, scratch_dir):
     late = got.where(F.col("window_start") <= F.lit((base + pd.Timedelta(minutes=5)).to_pydatetime()))
     late = late.where(F.col("window_end") > F.lit((base + pd.Timedelta(minutes=5)).to_pydatetime()))
     assert late.count() == 5 and {r["occurrences"] for r in late.collect()} == {1}
+
+
+def test_compacted_snapshot_reads_like_full_history(spark, sf0001, scratch_dir):
+    posts_table = read_table(spark, sf0001, "posts")
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
+    _write_parts(spark, posts_table, src, "post_id", 3)
+    first = sorted(os.listdir(src))
+    hold = os.path.join(scratch_dir, "hold")
+    os.makedirs(hold)
+    os.replace(os.path.join(src, first[-1]), os.path.join(hold, first[-1]))
+
+    def counts():
+        tags = posts.hashtags(io.folder_stream(spark, src, "posts"))
+        return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
+
+    io.run(io.versioned(counts(), out, ckpt, trigger=None))
+    snap = io.compact(spark, out, ["hashtag"], os.path.join(scratch_dir, "snap"))
+    os.replace(os.path.join(hold, first[-1]), os.path.join(src, first[-1]))
+    io.run(io.versioned(counts(), out, ckpt, trigger=None))
+    full = _sorted(io.latest_by_key(spark, out, ["hashtag"]))
+    assert _sorted(io.latest_by_key(spark, out, ["hashtag"], snapshot=snap)) == full
+    expected = posts.hashtags(posts_table).groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
+    assert full == _sorted(expected)
