@@ -53,9 +53,6 @@ def space_tokens(text: Column) -> Column:
     return F.split(text, " ", -1)
 
 
-TITLE_WORD = "([\\p{L}\\p{Nd}_]+)"
-
-
 def tokens(df: DataFrame, col: str, keep: Column | None = None, name: str = "token") -> DataFrame:
     """One row per space-separated token of ``col`` (other columns kept), filtered by ``keep``
     (a condition on the token column ``name``)."""
@@ -63,6 +60,10 @@ def tokens(df: DataFrame, col: str, keep: Column | None = None, name: str = "tok
     return out if keep is None else out.where(keep)
 
 
+# A title word: a run of letters, decimal digits and underscores.
+TITLE_WORD = "([\\p{L}\\p{Nd}_]+)"
+
+
 def name_title(name: Column) -> Column:
     """First run of word characters (letters, digits, underscore) after the first comma.
 
@@ -76,9 +77,10 @@ def name_title(name: Column) -> Column:
 
 # The same rule as a SQL function body, so that SQL users call it by name and it stays
 # inside generated code (no Python worker in the row path).
+_TITLE_WORD_SQL = TITLE_WORD.replace("\\", "\\\\")
 NAME_TITLE_SQL_BODY = (
-    r"CASE WHEN instr(name, ',') > 0 THEN "
-    r"nullif(regexp_extract(substr(name, instr(name, ',') + 1), '([\\p{L}\\p{Nd}_]+)', 1), '') END"
+    "CASE WHEN instr(name, ',') > 0 THEN "
+    f"nullif(regexp_extract(substr(name, instr(name, ',') + 1), '{_TITLE_WORD_SQL}', 1), '') END"
 )
 
 
