@@ -196,3 +196,13 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def all_batches(spark: SparkSession, path: str) -> DataFrame:
     """Every micro-batch's rows, with its ``batch_id``."""
     return spark.read.parquet(path)
+
+
+def all_batches_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """``all_batches``, or None when no micro-batch has written anything yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or fs.getContentSummary(hpath).getFileCount() == 0:
+        return None
+    return spark.read.parquet(path)

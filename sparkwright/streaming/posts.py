@@ -8,6 +8,8 @@ with ``#``; case and punctuation are kept (``#a,`` and ``#A`` differ from ``#a``
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,15 +120,49 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW
     return _hashtag_window_counts(spark, data_dir, size, slide, trigger)
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(duration: str) -> int:
+    """Seconds in a duration such as ``'2 seconds'`` or ``'1 minute'``."""
+    number, unit = duration.split()
+    return int(number) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+
+
+def open_window_reports(posts_rows: DataFrame, first_open, k: int = 10, size: str = WINDOW,
+                        slide: str = SLIDE) -> DataFrame:
+    """Top ``k`` reports of the windows starting at or after ``first_open`` (all when None),
+    computed in batch from the rows that can fall into them."""
+    rows = posts_rows if first_open is None else posts_rows.where(F.col("ts") >= F.lit(first_open))
+    counts = windowed_counts(hashtags(rows), "hashtag", size, slide, lateness=None)
+    if first_open is not None:
+        counts = counts.where(F.col("window_start") >= F.lit(first_open))
+    return rank_windows(counts, k)
+
+
 def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str = WINDOW,
                     slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
     """Top ten hashtags per sliding window with the window's distinct hashtag count.
 
-    The windowed counts stream to a versioned sink; ranking the final counts covers the
-    windows still open when the input ends (``trending_reports`` is the live form).
+    The stream reports each window once, when the watermark closes it (``trending_reports``).
+    Closed windows always form a prefix in time, so at the end of this bounded input the
+    windows still open are exactly those starting after the last reported one; they are
+    ranked from a batch read of the input's tail (a pushed-down ``ts`` filter).
     """
-    counts = _hashtag_window_counts(spark, data_dir, size, slide, trigger)
-    return rank_windows(counts, k)
+    out, ckpt = _paths(spark, "trending")
+    query = trending_reports(io.table_stream(spark, data_dir, "posts"), out, ckpt, k, size, slide,
+                             trigger=trigger)
+    io.finish(query, trigger)
+    columns = ["window_start", "window_end", "rank", "hashtag", "occurrences", "distinct_tags"]
+    reported = io.all_batches_or_none(spark, out)
+    first_open = None
+    if reported is not None:
+        last = reported.agg(F.max("window_start")).first()[0]
+        first_open = last + dt.timedelta(seconds=duration_seconds(slide)) if last is not None else None
+    tail = open_window_reports(read_table(spark, data_dir, "posts"), first_open, k, size, slide)
+    if reported is None:
+        return tail.select(*columns)
+    return reported.select(*columns).unionByName(tail.select(*columns))
 
 
 def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW,

@@ -189,3 +189,23 @@ def test_compacted_snapshot_reads_like_full_history(spark, sf0001, scratch_dir):
     assert _sorted(io.latest_by_key(spark, out, ["hashtag"], snapshot=snap)) == full
     expected = posts.hashtags(posts_table).groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
     assert full == _sorted(expected)
+
+
+def test_trending_job_reports_prefix_and_flushes_tail(spark, scratch_dir):
+    # made-up posts for the test: an early burst closed by a much later one
+    src = os.path.join(scratch_dir, "data")
+    os.makedirs(src)
+    base = pd.Timestamp("2026-03-02 00:00:00", tz="UTC")
+    rows = pd.DataFrame({"post_id": [1, 2, 3, 4, 5],
+                         "ts": [base, base + pd.Timedelta(seconds=1), base + pd.Timedelta(seconds=3),
+                                base + pd.Timedelta(hours=2), base + pd.Timedelta(hours=2, seconds=1)],
+                         "author": ["a", "b", "c", "d", "e"],
+                         "text": ["#x #y", "#x", "#z", "#w", "#w #v"]})
+    rows.to_parquet(os.path.join(src, "posts.parquet"), **US)
+    got = posts.stream_trending(spark, src)
+    static = read_table(spark, src, "posts")
+    expected = posts.rank_windows(logs.windowed_counts(posts.hashtags(static), "hashtag", "60 seconds",
+                                                       "2 seconds", lateness=None))
+    assert _sorted(got) == _sorted(expected)
+    assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
+    assert posts.duration_seconds("2 seconds") == 2 and posts.duration_seconds("1 minute") == 60
