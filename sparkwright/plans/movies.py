@@ -36,22 +36,26 @@ def monthly_sentiment(ratings: DataFrame, tags: DataFrame, keep: Column) -> Data
     decimal, max and min rating, number of pairs, the greatest tag (``max_tag``) and the
     tag in most pairs (``top_tag``, ties to the smallest). Ordered by year, month.
 
-    Plan: tags are reduced to (user, film, tag, copies); ratings are filtered in the scan
-    and shuffled once for the join; each joined row stands for ``copies`` pairs and is
-    folded into (year, month, tag) partial aggregates in the same stage.
+    Plan: ratings are reduced to (user, film, year, month) and tags to (user, film, tag)
+    with map-side combining, so even a (user, film) pair holding a large share of all rows
+    reaches the join as a handful of rows, and the join emits one row per distinct
+    (month, tag) combination of a pair rather than one per pair of rows. Pair counts and
+    rating sums are then products of the two sides' counts.
     """
     day = utc_date_of_epoch(F.col("rated_at"))
     rated = (ratings.where(F.col("rated_at").isNotNull() & keep)
-             .select("user_id", "movie_id", "rating", F.year(day).alias("year"),
-                     F.month(day).alias("month")))
-    tagged = tags.groupBy("user_id", "movie_id", "tag").agg(F.count(F.lit(1)).alias("copies"))
+             .groupBy("user_id", "movie_id", F.year(day).alias("year"), F.month(day).alias("month"))
+             .agg(F.count(F.lit(1)).alias("r_rows"), F.count("rating").alias("r_rated"),
+                  F.sum("rating").alias("r_sum"), F.max("rating").alias("r_max"),
+                  F.min("rating").alias("r_min")))
+    tagged = tags.groupBy("user_id", "movie_id", "tag").agg(F.count(F.lit(1)).alias("t_rows"))
     pairs = rated.join(tagged, ["user_id", "movie_id"])
-    copies = F.col("copies")
+    t_rows = F.col("t_rows")
     by_tag = (pairs.groupBy("year", "month", "tag")
-              .agg(F.sum(copies).alias("pairs"),
-                   F.sum(F.when(F.col("rating").isNotNull(), copies)).alias("rated"),
-                   F.sum(F.col("rating") * copies).alias("rating_sum"),
-                   F.max("rating").alias("max_rating"), F.min("rating").alias("min_rating")))
+              .agg(F.sum(F.col("r_rows") * t_rows).alias("pairs"),
+                   F.sum(F.col("r_rated") * t_rows).alias("rated"),
+                   F.sum(F.col("r_sum") * t_rows).alias("rating_sum"),
+                   F.max("r_max").alias("max_rating"), F.min("r_min").alias("min_rating")))
     tag_rank = F.when(F.col("tag").isNotNull(),
                       F.struct((-F.col("pairs")).alias("neg_pairs"), F.col("tag").alias("tag")))
     monthly = (by_tag.groupBy("year", "month")

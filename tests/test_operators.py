@@ -140,3 +140,22 @@ def test_tokens_and_running_total_with_first(spark):
     got = {r["token"]: (r["total"], r["first_line"])
            for r in running_total_with_first(toks.withColumn("one", F.lit(1)), "token", "one", "line", "seq").collect()}
     assert got == {"x": (3, "a x")}
+
+
+def test_monthly_sentiment_hot_pair_and_repeats(spark):
+    from sparkwright.plans.movies import monthly_sentiment
+    # made-up ratings and tags for the test: one (user, film) pair holds most rows
+    hot = [(1, 17, 5.0, 1_262_304_000 + i) for i in range(300)]
+    ratings = spark.createDataFrame(hot + [(2, 5, 4.5, 1_262_304_000), (3, 5, 4.5, None), (4, 6, 1.0, 0)],
+                                    "user_id long, movie_id long, rating double, rated_at long")
+    tags = spark.createDataFrame([(1, 17, "Funny", 0)] * 3 + [(1, 17, "dark", 0), (2, 5, None, 0),
+                                                             (2, 5, "dark", 0)],
+                                 "user_id long, movie_id long, tag string, tagged_at long")
+    rows = monthly_sentiment(ratings, tags, F.col("rating") >= 4.5).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["year"], r["month"]) == (2010, 1)
+    assert r["number_of_ratings"] == 300 * 4 + 2
+    assert r["max_rating"] == 5.0 and r["min_rating"] == 4.5
+    assert r["avg_rating"] == round((300 * 4 * 5.0 + 2 * 4.5) / 1202, 1)
+    assert r["max_tag"] == "dark" and r["top_tag"] == "Funny"
