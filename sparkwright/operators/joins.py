@@ -25,14 +25,32 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: list[str] | str | Colum
     return facts.join(side, on, how)
 
 
-def tagged_ratings(ratings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Every rating paired with every tag of the same (user_id, movie_id): full fan-out.
+PAIR_KEY = ["user_id", "movie_id"]
 
-    A rating with three tags appears three times; untagged ratings and unrated tags drop
-    out. Aggregating jobs reduce both sides per key before joining instead of using this.
+
+def tagged_rating_pairs(ratings: DataFrame, tags: DataFrame,
+                        rating_keys: list[str | Column] | None = None,
+                        tag_keys: list[str | Column] | None = None) -> DataFrame:
+    """Rating-tag pairs on (user_id, movie_id) in weighted form.
+
+    Every rating pairs with every tag of the same (user, film): a rating with three tags
+    counts three times, untagged ratings and unrated tags drop out. Instead of emitting
+    each pair, both sides are first reduced per (user, film) and their own grouping keys
+    (``rating_keys``, e.g. month and rating; ``tag_keys``, e.g. the tag) with map-side
+    combining, and the join returns one row per key combination with:
+
+    * ``r_rows`` / ``r_rated``: rating rows / rating rows with a non-null rating,
+    * ``t_rows``: tag rows,
+    * ``pairs`` = r_rows * t_rows and ``rated_pairs`` = r_rated * t_rows.
+
+    A (user, film) pair holding a large share of all rows therefore costs a few rows.
     """
-    return ratings.join(tags.select("user_id", "movie_id", "tag", "tagged_at"),
-                        ["user_id", "movie_id"], "inner")
+    rated = (ratings.groupBy(*PAIR_KEY, *(rating_keys or []))
+             .agg(F.count(F.lit(1)).alias("r_rows"), F.count("rating").alias("r_rated")))
+    tagged = tags.groupBy(*PAIR_KEY, *(tag_keys or [])).agg(F.count(F.lit(1)).alias("t_rows"))
+    return (rated.join(tagged, PAIR_KEY)
+            .withColumn("pairs", F.col("r_rows") * F.col("t_rows"))
+            .withColumn("rated_pairs", F.col("r_rated") * F.col("t_rows")))
 
 
 def with_district(incidents: DataFrame, districts: DataFrame,

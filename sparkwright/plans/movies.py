@@ -3,9 +3,9 @@ viewer and film summaries.
 
 Ratings and tags pair up on (user_id, movie_id) with full fan-out: a rating with three
 tags counts three times. Rather than materialising every pair, both sides are first
-reduced per (user_id, movie_id, ...) and the join multiplies the counts, so a pair key
-with many repeated rows, or a film drawing a tenth of all ratings, costs one row per
-key on each side of the shuffle.
+reduced per (user_id, movie_id, ...) and the join multiplies the counts
+(``operators.joins.tagged_rating_pairs``), so a pair key with many repeated rows costs a
+few rows on each side of the shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.text import explode_ngrams
 from sparkwright.operators.filters import flags_all_set, released_between, year_from_date_text
-from sparkwright.operators.joins import join_lookup
+from sparkwright.operators.joins import join_lookup, tagged_rating_pairs
 from sparkwright.operators.ranking import top_k, top_k_per_group
 from sparkwright.operators.sketches import frequent_items
 from sparkwright.sources.schemas import GENRES
@@ -36,26 +36,17 @@ def monthly_sentiment(ratings: DataFrame, tags: DataFrame, keep: Column) -> Data
     decimal, max and min rating, number of pairs, the greatest tag (``max_tag``) and the
     tag in most pairs (``top_tag``, ties to the smallest). Ordered by year, month.
 
-    Plan: ratings are reduced to (user, film, year, month) and tags to (user, film, tag)
-    with map-side combining, so even a (user, film) pair holding a large share of all rows
-    reaches the join as a handful of rows, and the join emits one row per distinct
-    (month, tag) combination of a pair rather than one per pair of rows. Pair counts and
-    rating sums are then products of the two sides' counts.
+    The pairs come in weighted form (``tagged_rating_pairs``): one row per (user, film,
+    month, rating value, tag) with its pair count, so no pair is materialised.
     """
     day = utc_date_of_epoch(F.col("rated_at"))
-    rated = (ratings.where(F.col("rated_at").isNotNull() & keep)
-             .groupBy("user_id", "movie_id", F.year(day).alias("year"), F.month(day).alias("month"))
-             .agg(F.count(F.lit(1)).alias("r_rows"), F.count("rating").alias("r_rated"),
-                  F.sum("rating").alias("r_sum"), F.max("rating").alias("r_max"),
-                  F.min("rating").alias("r_min")))
-    tagged = tags.groupBy("user_id", "movie_id", "tag").agg(F.count(F.lit(1)).alias("t_rows"))
-    pairs = rated.join(tagged, ["user_id", "movie_id"])
-    t_rows = F.col("t_rows")
+    rated = ratings.where(F.col("rated_at").isNotNull() & keep)
+    pairs = tagged_rating_pairs(rated, tags, [F.year(day).alias("year"), F.month(day).alias("month"),
+                                              "rating"], ["tag"])
     by_tag = (pairs.groupBy("year", "month", "tag")
-              .agg(F.sum(F.col("r_rows") * t_rows).alias("pairs"),
-                   F.sum(F.col("r_rated") * t_rows).alias("rated"),
-                   F.sum(F.col("r_sum") * t_rows).alias("rating_sum"),
-                   F.max("r_max").alias("max_rating"), F.min("r_min").alias("min_rating")))
+              .agg(F.sum("pairs").alias("pairs"), F.sum("rated_pairs").alias("rated"),
+                   F.sum(F.col("rating") * F.col("rated_pairs")).alias("rating_sum"),
+                   F.max("rating").alias("max_rating"), F.min("rating").alias("min_rating")))
     tag_rank = F.when(F.col("tag").isNotNull(),
                       F.struct((-F.col("pairs")).alias("neg_pairs"), F.col("tag").alias("tag")))
     monthly = (by_tag.groupBy("year", "month")
@@ -127,17 +118,9 @@ def top_ngrams(weighted_texts: DataFrame, text_col: str, weight_col: str,
 
 
 def rated_tag_weights(ratings: DataFrame, tags: DataFrame, keep: Column) -> DataFrame:
-    """Distinct tag texts with the number of rating-tag pairs (rating kept by ``keep``) carrying them.
-
-    Ratings are reduced per (user, film) - partial aggregation absorbs repeated rows and
-    hot films - and that result is already partitioned for the join, so each side is
-    shuffled once.
-    """
-    rated = (ratings.where(keep).groupBy("user_id", "movie_id")
-             .agg(F.count(F.lit(1)).alias("r_rows")))
-    tagged = tags.where(F.col("tag").isNotNull()).select("user_id", "movie_id", "tag")
-    return (rated.join(tagged, ["user_id", "movie_id"])
-            .groupBy("tag").agg(F.sum("r_rows").alias("weight")))
+    """Distinct tag texts with the number of rating-tag pairs (rating kept by ``keep``) carrying them."""
+    pairs = tagged_rating_pairs(ratings.where(keep), tags.where(F.col("tag").isNotNull()), [], ["tag"])
+    return pairs.groupBy("tag").agg(F.sum("pairs").alias("weight"))
 
 
 def tag_ngrams_good(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
@@ -167,14 +150,8 @@ def tag_ngrams_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating-tag pairs per user (pairs whose rating is not null; users with any pair)."""
-    ratings = read_table(spark, data_dir, "ratings")
-    tags = read_table(spark, data_dir, "tags")
-    rated = (ratings.groupBy("user_id", "movie_id")
-             .agg(F.count("rating").alias("r_rated")))
-    tagged = tags.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("t_rows"))
-    return (rated.join(tagged, ["user_id", "movie_id"])
-            .groupBy("user_id")
-            .agg(F.sum(F.col("r_rated") * F.col("t_rows")).cast("bigint").alias("pairs")))
+    pairs = tagged_rating_pairs(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "tags"))
+    return pairs.groupBy("user_id").agg(F.sum("rated_pairs").cast("bigint").alias("pairs"))
 
 
 TAGGED_RATINGS_PER_USER_SQL = """

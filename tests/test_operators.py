@@ -98,13 +98,16 @@ def test_vote_counts_long_form(spark):
     assert got == {(0, "A"): 2, (1, "A"): 1, (1, "B"): 1}
 
 
-def test_tagged_ratings_fan_out(spark):
-    from sparkwright.operators.joins import tagged_ratings
-    ratings = spark.createDataFrame([(1, 10, 4.5, 0), (1, 11, 2.0, 0), (2, 10, 1.0, 0)],
+def test_tagged_rating_pairs_weights(spark):
+    from sparkwright.operators.joins import tagged_rating_pairs
+    ratings = spark.createDataFrame([(1, 10, 4.5, 0), (1, 10, 4.5, 0), (1, 10, None, 0), (1, 11, 2.0, 0),
+                                     (2, 10, 1.0, 0)],
                                     "user_id long, movie_id long, rating double, rated_at long")
-    tags = spark.createDataFrame([(1, 10, "a", 0), (1, 10, "b", 0), (1, 10, "c", 0), (3, 10, "x", 0)],
+    tags = spark.createDataFrame([(1, 10, "a", 0), (1, 10, "b", 0), (1, 10, "b", 0), (3, 10, "x", 0)],
                                  "user_id long, movie_id long, tag string, tagged_at long")
-    assert tagged_ratings(ratings, tags).count() == 3
+    got = {r["tag"]: (r["pairs"], r["rated_pairs"])
+           for r in tagged_rating_pairs(ratings, tags, [], ["tag"]).collect()}
+    assert got == {"a": (3, 2), "b": (6, 4)}
 
 
 def test_with_district_repeats_and_drops(spark):
