@@ -54,9 +54,30 @@ def run_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write to the shared folder and return it."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    """Files under a path (0 when it does not exist)."""
+    fs, hpath = _file_system(spark, path)
+    return int(fs.getContentSummary(hpath).getFileCount()) if fs.exists(hpath) else 0
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Total size and modification time of a file or folder."""
+    fs, hpath = _file_system(spark, path)
+    return f"{fs.getContentSummary(hpath).getLength()}:{fs.getFileStatus(hpath).getModificationTime()}"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwright.session import file_count, is_folder
 from sparkwright.sources.schemas import SCHEMAS
 
 BATCH_INTERVAL = "2 seconds"
@@ -25,12 +26,19 @@ BATCH_INTERVAL = "2 seconds"
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the Parquet file(s) of one raw table in ``data_dir`` with its declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Stream one raw table of ``data_dir`` with its declared schema.
+
+    The table is either a folder ``<name>.parquet/`` of part files, streamed as they
+    arrive, or a single file ``<name>.parquet`` next to other tables, picked out of the
+    folder by a file-name filter.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def folder_stream(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
@@ -200,9 +208,6 @@ def all_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def all_batches_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """``all_batches``, or None when no micro-batch has written anything yet."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or fs.getContentSummary(hpath).getFileCount() == 0:
+    if file_count(spark, path) == 0:
         return None
     return spark.read.parquet(path)

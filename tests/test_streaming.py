@@ -209,3 +209,10 @@ def test_trending_job_reports_prefix_and_flushes_tail(spark, scratch_dir):
     assert _sorted(got) == _sorted(expected)
     assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
     assert posts.duration_seconds("2 seconds") == 2 and posts.duration_seconds("1 minute") == 60
+
+
+def test_table_stream_reads_a_folder_table(spark, sf0001, scratch_dir):
+    lines = read_table(spark, sf0001, "log_lines")
+    _write_parts(spark, lines, os.path.join(scratch_dir, "log_lines.parquet"), "seq", 3)
+    got = logs.stream_error_counts(spark, scratch_dir, trigger=None)
+    assert _sorted(got) == _sorted(logs.running_counts(logs.error_tokens(lines)))
