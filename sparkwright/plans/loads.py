@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.plans.passengers import parse_passengers
+from sparkwright.plans.passengers import parse_passengers, split_passengers
 from sparkwright.sources import schemas
 from sparkwright.sources.catalog import create_table, describe_tables, load_into, save_table, use_database
 from sparkwright.sources.tables import read_table
@@ -159,10 +159,16 @@ def checkins_load(spark: SparkSession, data_dir: str, labelled_table: str = "che
 
 
 def load_passengers(spark: SparkSession, data_dir: str, table: str = "passengers",
-                    strict: bool = False) -> DataFrame:
-    """Parsed passengers into a table (lenient mode sets malformed lines aside)."""
+                    rejected: str = "passengers_rejected", strict: bool = False) -> DataFrame:
+    """Parsed passengers into a table; in lenient mode malformed lines go to ``rejected``."""
     use_database(spark, ANALYTICS_DATABASE)
-    save_table(parse_passengers(read_table(spark, data_dir, "passengers"), strict=strict), table)
+    lines = read_table(spark, data_dir, "passengers")
+    if strict:
+        save_table(parse_passengers(lines, strict=True), table)
+    else:
+        good, bad = split_passengers(lines)
+        save_table(good, table)
+        save_table(bad, rejected)
     return spark.table(table)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.text import register_name_title
 from sparkwright.sources.schemas import PASSENGER_FIELDS, PASSENGER_HEADER
+from sparkwright.session import run_path
 from sparkwright.sources.tables import parse_delimited, read_table
 
 PASSENGER_COLUMNS = ["passenger_id", "survived", "pclass", "name", "sex", "age", "fare", "embarked"]
@@ -33,16 +34,37 @@ def parse_passengers(lines: DataFrame, strict: bool = False, line_col: str = "li
     return rows.where(F.col("rejected_line").isNull()).select(*PASSENGER_COLUMNS)
 
 
-def passengers_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed passengers of the raw line table (lenient: malformed lines set aside)."""
-    return parse_passengers(read_table(spark, data_dir, "passengers"))
+def split_passengers(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """(parsed passengers, malformed lines with a reason) from one lenient parse."""
+    rows = parse_passengers(lines, line_col=line_col, with_rejects=True)
+    good = rows.where(F.col("rejected_line").isNull()).select(*PASSENGER_COLUMNS)
+    bad = (rows.where(F.col("rejected_line").isNotNull())
+           .select(F.col("rejected_line").alias("line"),
+                   F.lit("does not parse as a passenger record").alias("reason")))
+    return good, bad
+
+
+def passengers_parse(spark: SparkSession, data_dir: str, rejected_path: str | None = None,
+                     strict: bool = False) -> DataFrame:
+    """Parsed passengers of the raw line table.
+
+    Strict: a malformed line fails the job. Lenient (default): malformed lines are set
+    aside as JSON lines under ``rejected_path`` (by default a fresh folder under the shared
+    work folder) and the parsed rows are returned.
+    """
+    lines = read_table(spark, data_dir, "passengers")
+    if strict:
+        return parse_passengers(lines, strict=True)
+    good, bad = split_passengers(lines)
+    bad.write.mode("errorifexists").json(rejected_path or run_path(spark, "passengers_rejected"))
+    return good
 
 
 def passenger_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passenger with the title taken from the name, via the SQL ``name_title`` function."""
     register_name_title(spark)
-    return (passengers_parse(spark, data_dir)
-            .select("passenger_id", "name", F.expr("name_title(name)").alias("title")))
+    parsed = parse_passengers(read_table(spark, data_dir, "passengers"))
+    return parsed.select("passenger_id", "name", F.expr("name_title(name)").alias("title"))
 
 
 def title_count(spark: SparkSession, data_dir: str, title: str = "Mr") -> DataFrame:

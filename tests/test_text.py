@@ -153,3 +153,26 @@ def test_passenger_titles_brute_force(spark, request, where):
     per_title = {r["title"]: r["passengers"] for r in title_counts(spark, data).collect()}
     assert sum(per_title.values()) == len(expected)
     assert per_title.get("Mr", 0) == mr
+
+
+def test_passengers_parse_sets_malformed_lines_aside(spark, sf0001, scratch_dir):
+    import os
+
+    import pandas as pd
+
+    from sparkwright.plans.loads import load_passengers
+    from sparkwright.plans.passengers import passengers_parse
+    from sparkwright.sources.tables import read_table
+    lines = [r["line"] for r in read_table(spark, sf0001, "passengers").collect()]
+    data = os.path.join(scratch_dir, "data")
+    os.makedirs(data)
+    # a made-up malformed line appended to the real ones
+    pd.DataFrame({"line": lines + ["7,x"]}).to_parquet(os.path.join(data, "passengers.parquet"))
+    aside = os.path.join(scratch_dir, "aside")
+    good = passengers_parse(spark, data, rejected_path=aside)
+    assert good.count() == len(_brute_force_titles(lines))
+    assert [r["line"] for r in spark.read.json(aside).collect()] == ["7,x"]
+    with pytest.raises(Exception):
+        passengers_parse(spark, data, strict=True).collect()
+    load_passengers(spark, data)
+    assert [r["line"] for r in spark.table("passengers_rejected").collect()] == ["7,x"]
