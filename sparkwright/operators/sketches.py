@@ -10,14 +10,20 @@ and a kept counter never exceeds the true weight.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.operators.ranking import top_k_per_group
 
+# The per-task summary runs in Python workers; ship this module's code with the task so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _trim(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction of one group's counters to at most ``capacity`` entries."""
