@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,20 @@ def test_passengers_parse_sets_malformed_lines_aside(spark, sf0001, scratch_dir)
         passengers_parse(spark, data, strict=True).collect()
     load_passengers(spark, data)
     assert [r["line"] for r in spark.table("passengers_rejected").collect()] == ["7,x"]
+
+
+def test_python_task_code_needs_no_installed_package(sf0001, scratch_dir):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from sparkwright.session import build_session\n"
+        "from sparkwright.plans.movies import tag_ngrams_estimated\n"
+        "spark = build_session('local[2]', shuffle_partitions=2)\n"
+        "print('ROWS', tag_ngrams_estimated(spark, %r).count())\n" % (repo, sf0001))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=scratch_dir, env=env, capture_output=True,
+                          text=True, timeout=600)
+    assert "ROWS 15" in done.stdout, done.stderr[-2000:]
