@@ -107,17 +107,19 @@ def stream_filter_posts(spark: SparkSession, data_dir: str,
 
 
 def _hashtag_window_counts(spark: SparkSession, data_dir: str, size: str, slide: str,
-                           trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+                           trigger: str | None = io.BATCH_INTERVAL, lateness: str = LATENESS) -> DataFrame:
     out, ckpt = _paths(spark, "hashtag_counts")
-    counts = windowed_counts(hashtags(io.table_stream(spark, data_dir, "posts")), "hashtag", size, slide)
+    counts = windowed_counts(hashtags(io.table_stream(spark, data_dir, "posts")), "hashtag", size, slide,
+                             lateness=lateness)
     io.finish(io.versioned(counts, out, ckpt, output_mode="update", trigger=trigger), trigger)
     return io.latest_by_key(spark, out, ["window_start", "window_end", "hashtag"])
 
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW,
-                          slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+                          slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL,
+                          lateness: str = LATENESS) -> DataFrame:
     """Sliding 60-second hashtag counts every 2 seconds."""
-    return _hashtag_window_counts(spark, data_dir, size, slide, trigger)
+    return _hashtag_window_counts(spark, data_dir, size, slide, trigger, lateness)
 
 
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -141,7 +143,8 @@ def open_window_reports(posts_rows: DataFrame, first_open, k: int = 10, size: st
 
 
 def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str = WINDOW,
-                    slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+                    slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL,
+                    lateness: str = LATENESS) -> DataFrame:
     """Top ten hashtags per sliding window with the window's distinct hashtag count.
 
     The stream reports each window once, when the watermark closes it (``trending_reports``).
@@ -151,7 +154,7 @@ def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str =
     """
     out, ckpt = _paths(spark, "trending")
     query = trending_reports(io.table_stream(spark, data_dir, "posts"), out, ckpt, k, size, slide,
-                             trigger=trigger)
+                             lateness=lateness, trigger=trigger)
     io.finish(query, trigger)
     columns = ["window_start", "window_end", "rank", "hashtag", "occurrences", "distinct_tags"]
     reported = io.all_batches_or_none(spark, out)
@@ -167,10 +170,11 @@ def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str =
 
 def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW,
                                       slide: str = SLIDE, relative_error: float = 0.01,
-                                      trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+                                      trigger: str | None = io.BATCH_INTERVAL,
+                                      lateness: str = LATENESS) -> DataFrame:
     """Estimated distinct hashtags per sliding window, from fixed-size HyperLogLog++ state."""
     out, ckpt = _paths(spark, "distinct_hashtags")
-    tags = hashtags(io.table_stream(spark, data_dir, "posts")).withWatermark("ts", LATENESS)
+    tags = hashtags(io.table_stream(spark, data_dir, "posts")).withWatermark("ts", lateness)
     w = F.window("ts", size, slide)
     est = (tags.groupBy(w.alias("w"))
            .agg(F.approx_count_distinct("hashtag", relative_error).alias("distinct_tags"))
