@@ -12,10 +12,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "sparkwright",
+def build_session(master: str | None = "local[*]", app: str = "sparkwright",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution on, UTC session time and the web UI off."""
-    builder = (SparkSession.builder.master(master).appName(app)
+    """A session with adaptive execution on, UTC session time and the web UI off.
+
+    ``master=None`` leaves the master to the launcher (e.g. ``spark-submit --master``).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    builder = (builder.appName(app)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -141,3 +141,14 @@ def test_loaded_pair_tables_join_without_shuffle(spark, sf0001):
         assert_same(result, con, MONTHLY_SENTIMENT_HIGH_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_command_line_runner_writes_result(spark, sf0001, scratch_dir):
+    from sparkwright.__main__ import main, resolve
+    from sparkwright.plans.incidents import top_categories
+    assert resolve("plans.incidents.top_categories") is top_categories
+    out = os.path.join(scratch_dir, "cli")
+    main(["plans.incidents.top_categories", sf0001, "--out", out, "--format", "json"])
+    written = sorted((r["rank"], r["category"], r["incidents"]) for r in spark.read.json(out).collect())
+    expected = sorted(tuple(r) for r in top_categories(spark, sf0001).collect())
+    assert written == expected
