@@ -18,7 +18,8 @@ from sparkwright.operators.ranking import top_k_per_group
 from sparkwright.session import run_path
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming import io
-from sparkwright.streaming.logs import LATENESS, windowed_counts
+from sparkwright.streaming.logs import (LATENESS, pane_counts, spread_to_windows, whole_seconds,
+                                       windowed_counts, windows_from_pane_counts)
 
 WINDOW, SLIDE = "60 seconds", "2 seconds"
 
@@ -106,29 +107,26 @@ def stream_filter_posts(spark: SparkSession, data_dir: str,
     return spark.read.schema("post_id bigint, ts timestamp, author string, text string").parquet(out)
 
 
-def _hashtag_window_counts(spark: SparkSession, data_dir: str, size: str, slide: str,
-                           trigger: str | None = io.BATCH_INTERVAL, lateness: str = LATENESS) -> DataFrame:
+def _hashtag_pane_counts(spark: SparkSession, data_dir: str, slide: str,
+                         trigger: str | None = io.BATCH_INTERVAL, lateness: str = LATENESS) -> DataFrame:
     out, ckpt = _paths(spark, "hashtag_counts")
-    counts = windowed_counts(hashtags(io.table_stream(spark, data_dir, "posts")), "hashtag", size, slide,
-                             lateness=lateness)
-    io.finish(io.versioned(counts, out, ckpt, output_mode="update", trigger=trigger), trigger)
-    return io.latest_by_key(spark, out, ["window_start", "window_end", "hashtag"])
+    panes = pane_counts(hashtags(io.table_stream(spark, data_dir, "posts")), "hashtag", slide,
+                        lateness=lateness)
+    io.finish(io.versioned(panes, out, ckpt, output_mode="update", trigger=trigger), trigger)
+    return io.latest_by_key(spark, out, ["pane_start", "hashtag"])
 
 
 def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW,
                           slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL,
                           lateness: str = LATENESS) -> DataFrame:
-    """Sliding 60-second hashtag counts every 2 seconds."""
-    return _hashtag_window_counts(spark, data_dir, size, slide, trigger, lateness)
-
-
-_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-
+    """Sliding 60-second hashtag counts every 2 seconds.
 
-def duration_seconds(duration: str) -> int:
-    """Seconds in a duration such as ``'2 seconds'`` or ``'1 minute'``."""
-    number, unit = duration.split()
-    return int(number) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+    The stream counts each occurrence once, per 2-second pane (state per pane and hashtag,
+    not per window); each window sums its 30 panes when the result is read.
+    """
+    panes = _hashtag_pane_counts(spark, data_dir, slide, trigger, lateness)
+    return windows_from_pane_counts(panes, "hashtag", size, slide).select(
+        "window_start", "window_end", "hashtag", "occurrences")
 
 
 def open_window_reports(posts_rows: DataFrame, first_open, k: int = 10, size: str = WINDOW,
@@ -161,7 +159,7 @@ def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str =
     first_open = None
     if reported is not None:
         last = reported.agg(F.max("window_start")).first()[0]
-        first_open = last + dt.timedelta(seconds=duration_seconds(slide)) if last is not None else None
+        first_open = last + dt.timedelta(seconds=whole_seconds(slide)) if last is not None else None
     tail = open_window_reports(read_table(spark, data_dir, "posts"), first_open, k, size, slide)
     if reported is None:
         return tail.select(*columns)
@@ -169,19 +167,25 @@ def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str =
 
 
 def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW,
-                                      slide: str = SLIDE, relative_error: float = 0.01,
+                                      slide: str = SLIDE, lg_config_k: int = 14,
                                       trigger: str | None = io.BATCH_INTERVAL,
                                       lateness: str = LATENESS) -> DataFrame:
-    """Estimated distinct hashtags per sliding window, from fixed-size HyperLogLog++ state."""
+    """Estimated distinct hashtags per sliding window, from fixed-size mergeable sketches.
+
+    The stream keeps one HyperLogLog sketch (2^``lg_config_k`` buckets, about 0.8% error at
+    14) per 2-second pane; each window unions the sketches of its 30 panes.
+    """
     out, ckpt = _paths(spark, "distinct_hashtags")
     tags = hashtags(io.table_stream(spark, data_dir, "posts")).withWatermark("ts", lateness)
-    w = F.window("ts", size, slide)
-    est = (tags.groupBy(w.alias("w"))
-           .agg(F.approx_count_distinct("hashtag", relative_error).alias("distinct_tags"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "distinct_tags"))
-    io.finish(io.versioned(est, out, ckpt, output_mode="update", trigger=trigger), trigger)
-    return io.latest_by_key(spark, out, ["window_start", "window_end"])
+    pane = F.window("ts", slide)
+    sketches = (tags.groupBy(pane.alias("p"))
+                .agg(F.hll_sketch_agg("hashtag", lg_config_k).alias("sketch"))
+                .select(F.col("p.start").alias("pane_start"), "sketch"))
+    io.finish(io.versioned(sketches, out, ckpt, output_mode="update", trigger=trigger), trigger)
+    panes = io.latest_by_key(spark, out, ["pane_start"])
+    windows = spread_to_windows(panes, size, slide)
+    return (windows.groupBy("window_start", "window_end")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("distinct_tags")))
 
 
 def stream_running_hashtags(spark: SparkSession, data_dir: str, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:

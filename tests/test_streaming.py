@@ -208,7 +208,7 @@ def test_trending_job_reports_prefix_and_flushes_tail(spark, scratch_dir):
                                                        "2 seconds", lateness=None))
     assert _sorted(got) == _sorted(expected)
     assert got.groupBy("window_start", "rank").count().where("count > 1").count() == 0
-    assert posts.duration_seconds("2 seconds") == 2 and posts.duration_seconds("1 minute") == 60
+    assert logs.whole_seconds("2 seconds") == 2 and logs.whole_seconds("1 minute") == 60
 
 
 def test_table_stream_reads_a_folder_table(spark, sf0001, scratch_dir):
@@ -216,3 +216,14 @@ def test_table_stream_reads_a_folder_table(spark, sf0001, scratch_dir):
     _write_parts(spark, lines, os.path.join(scratch_dir, "log_lines.parquet"), "seq", 3)
     got = logs.stream_error_counts(spark, scratch_dir, trigger=None)
     assert _sorted(got) == _sorted(logs.running_counts(logs.error_tokens(lines)))
+
+
+def test_pane_assembly_equals_direct_sliding_windows(spark, sf0001):
+    rows = posts.hashtags(read_table(spark, sf0001, "posts"))
+    direct = logs.windowed_counts(rows, "hashtag", "60 seconds", "2 seconds", lateness=None)
+    panes = logs.pane_counts(rows, "hashtag", "2 seconds", lateness=None)
+    assembled = logs.windows_from_pane_counts(panes, "hashtag", "60 seconds", "2 seconds").select(direct.columns)
+    assert _sorted(assembled) == _sorted(direct)
+    lines = read_table(spark, sf0001, "log_lines")
+    texts = logs.windows_from_pane_texts(logs.pane_texts(lines, "2 seconds", lateness=None), "10 seconds", "2 seconds")
+    assert _sorted(texts) == _sorted(logs.window_concat(lines, "10 seconds", "2 seconds", lateness=None))
