@@ -107,8 +107,9 @@ def top_ngrams(weighted_texts: DataFrame, text_col: str, weight_col: str,
                ns: tuple[int, ...] = (2, 3, 4), k: int = 5) -> DataFrame:
     """The ``k`` most frequent n-grams for each n: rows (n, rank, ngram, frequency).
 
-    Texts arrive de-duplicated with a weight (how many times each text counts), so each
-    distinct text is split once. Ties go to the smaller n-gram in code-point order.
+    Each text row counts ``weight`` times. N-grams are exploded where the rows are and
+    partially counted per (n, ngram) before the only shuffle, so texts themselves are never
+    shuffled. Ties go to the smaller n-gram in code-point order.
     """
     grams = explode_ngrams(weighted_texts, text_col, list(ns), F.col(weight_col))
     freq = grams.groupBy("n", "ngram").agg(F.sum("weight").cast("bigint").alias("frequency"))
@@ -118,9 +119,10 @@ def top_ngrams(weighted_texts: DataFrame, text_col: str, weight_col: str,
 
 
 def rated_tag_weights(ratings: DataFrame, tags: DataFrame, keep: Column) -> DataFrame:
-    """Distinct tag texts with the number of rating-tag pairs (rating kept by ``keep``) carrying them."""
+    """Tag texts with the number of rating-tag pairs (rating kept by ``keep``) carrying them,
+    one row per (user, film, tag)."""
     pairs = tagged_rating_pairs(ratings.where(keep), tags.where(F.col("tag").isNotNull()), [], ["tag"])
-    return pairs.groupBy("tag").agg(F.sum("pairs").alias("weight"))
+    return pairs.select("tag", F.col("pairs").alias("weight"))
 
 
 def tag_ngrams_good(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
@@ -142,8 +144,7 @@ def tag_ngrams_bad(spark: SparkSession, data_dir: str, threshold: float = 1.0) -
 def tag_ngrams_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five 2-, 3- and 4-word phrases over all tags, each tag row counting once."""
     tags = read_table(spark, data_dir, "tags").where(F.col("tag").isNotNull())
-    weights = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("weight"))
-    return top_ngrams(weights, "tag", "weight")
+    return top_ngrams(tags.withColumn("weight", F.lit(1).cast("bigint")), "tag", "weight")
 
 
 # ---------------------------------------------------------------- pairs per user
