@@ -78,3 +78,39 @@ def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per title (null titles as one group)."""
     return (passenger_titles(spark, data_dir).groupBy("title")
             .agg(F.count(F.lit(1)).alias("passengers")))
+
+
+# Reference SQL (DuckDB): a line is a record when it matches the field pattern, with Name
+# quoted (a doubled quote inside standing for one); empty fields are null.
+_PASSENGER_FIELDS_SQL = r"""
+with lines as (
+  select line from passengers
+  where line <> 'PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked'
+    and line <> ''
+),
+parts as (
+  select regexp_extract(line,
+    '^([^,"]*),([^,"]*),([^,"]*),"((?:[^"]|"")*)",([^,"]*),([^,"]*),([^,"]*),([^,"]*),([^,"]*),([^,"]*),([^,"]*),([^,"]*)$',
+    ['id', 'survived', 'pclass', 'name', 'sex', 'age', 'sibsp', 'parch', 'ticket', 'fare', 'cabin', 'embarked']) as f
+  from lines
+),
+passengers_parsed as (
+  select cast(nullif(f.id, '') as bigint) as passenger_id, cast(nullif(f.survived, '') as integer) as survived,
+         cast(nullif(f.pclass, '') as integer) as pclass, nullif(replace(f.name, '""', '"'), '') as name,
+         nullif(f.sex, '') as sex, cast(nullif(f.age, '') as double) as age,
+         cast(nullif(f.fare, '') as double) as fare, nullif(f.embarked, '') as embarked
+  from parts where f.id <> ''
+)
+"""
+PASSENGERS_PARSE_SQL = _PASSENGER_FIELDS_SQL + "select * from passengers_parsed"
+_TITLES_SQL = _PASSENGER_FIELDS_SQL + r""",
+titles as (
+  select passenger_id, name,
+         case when instr(name, ',') > 0
+              then nullif(regexp_extract(substr(name, instr(name, ',') + 1), '([\pL\p{Nd}_]+)', 1), '') end as title
+  from passengers_parsed
+)
+"""
+PASSENGER_TITLES_SQL = _TITLES_SQL + "select passenger_id, name, title from titles"
+TITLE_COUNT_SQL = _TITLES_SQL + "select cast(count(*) filter (where title = 'Mr') as bigint) as passengers from titles"
+TITLE_COUNTS_SQL = _TITLES_SQL + "select title, cast(count(*) as bigint) as passengers from titles group by title"
