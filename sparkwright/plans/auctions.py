@@ -112,11 +112,15 @@ from bids group by auction_id
 """
 
 
-def approx_bidders_per_item_type(spark: SparkSession, data_dir: str,
-                                 relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null bidders per item type (HyperLogLog++, fixed-size sketches)."""
+def approx_bidders_per_item_type(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null bidders per item type from fixed-size HyperLogLog sketches.
+
+    A sketch has 2^``lg_config_k`` buckets (about 0.8% error at 14) and is exact while a
+    group holds few distinct values; sketches merge, so partial aggregation stays bounded.
+    """
+    sketch = F.hll_sketch_agg("bidder", lg_config_k)
     return (read_table(spark, data_dir, "bids").groupBy("item_type")
-            .agg(F.approx_count_distinct("bidder", relative_error).alias("bidders")))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("bidders")))
 
 
 def bids_per_auction_histogram(spark: SparkSession, data_dir: str, bins: int = 10, low: float = 0.0,
