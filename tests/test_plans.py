@@ -36,3 +36,22 @@ def test_ratings_reduced_per_film_before_genre_join(spark, sf001):
 def test_single_column_scan_for_bidder_ranking(spark, sf001):
     plan = plan_of(auctions.bids_per_bidder(spark, sf001))
     assert "ReadSchema: struct<bidder:string>" in plan
+
+
+def test_pane_stream_counts_each_row_once(spark, sf001):
+    from sparkwright.streaming import io, logs, posts
+    stream = posts.hashtags(io.table_stream(spark, sf001, "posts"))
+    panes = logs.pane_counts(stream, "hashtag", "2 seconds")
+    plan = explained(panes)
+    assert "StateStoreSave" in plan and "Expand" not in plan
+    direct = logs.windowed_counts(stream, "hashtag", "60 seconds", "2 seconds")
+    assert "Expand" in explained(direct)
+
+
+def explained(df) -> str:
+    import contextlib
+    import io as text_io
+    buffer = text_io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
