@@ -16,6 +16,8 @@ def build_session(master: str | None = "local[*]", app: str = "sparkwright",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with adaptive execution on, UTC session time and the web UI off.
 
+    Streaming state goes to the RocksDB state store, which keeps large state (running
+    counts over unbounded keys) off the executor heap and checkpoints it incrementally.
     ``master=None`` leaves the master to the launcher (e.g. ``spark-submit --master``).
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
@@ -24,6 +26,8 @@ def build_session(master: str | None = "local[*]", app: str = "sparkwright",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
