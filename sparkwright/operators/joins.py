@@ -11,10 +11,28 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Above this planner estimate a lookup is taken as large without counting it.
+CLEARLY_LARGE_BYTES = 4 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (file sizes for scans), or None if unknown."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
+    except Exception:
+        return None
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A lookup whose estimated size is clearly large is rejected without running anything;
+    otherwise at most ``max_rows + 1`` rows are counted.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size > CLEARLY_LARGE_BYTES:
+        return False
     return df.limit(max_rows + 1).count() <= max_rows
 
 

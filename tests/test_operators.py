@@ -162,3 +162,10 @@ def test_monthly_sentiment_hot_pair_and_repeats(spark):
     assert r["max_rating"] == 5.0 and r["min_rating"] == 4.5
     assert r["avg_rating"] == round((300 * 4 * 5.0 + 2 * 4.5) / 1202, 1)
     assert r["max_tag"] == "dark" and r["top_tag"] == "Funny"
+
+
+def test_is_small_uses_estimate_then_count(spark):
+    from sparkwright.operators.joins import estimated_bytes, is_small
+    small = spark.range(0, 10)
+    assert estimated_bytes(small) is not None
+    assert is_small(small, max_rows=10) and not is_small(small, max_rows=9)
