@@ -227,3 +227,22 @@ def test_pane_assembly_equals_direct_sliding_windows(spark, sf0001):
     lines = read_table(spark, sf0001, "log_lines")
     texts = logs.windows_from_pane_texts(logs.pane_texts(lines, "2 seconds", lateness=None), "10 seconds", "2 seconds")
     assert _sorted(texts) == _sorted(logs.window_concat(lines, "10 seconds", "2 seconds", lateness=None))
+
+
+def test_hashtag_archive_restart_without_loss_or_repeats(spark, sf0001, scratch_dir):
+    table = read_table(spark, sf0001, "posts")
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
+    _write_parts(spark, table, src, "post_id", 3)
+    names = sorted(os.listdir(src))
+    hold = os.path.join(scratch_dir, "hold")
+    os.makedirs(hold)
+    os.replace(os.path.join(src, names[-1]), os.path.join(hold, names[-1]))
+    io.run(posts.archive_hashtags(io.folder_stream(spark, src, "posts"), out, ckpt, trigger=None))
+    os.replace(os.path.join(hold, names[-1]), os.path.join(src, names[-1]))
+    io.run(posts.archive_hashtags(io.folder_stream(spark, src, "posts"), out, ckpt, trigger=None))
+    io.run(posts.archive_hashtags(io.folder_stream(spark, src, "posts"), out, ckpt, trigger=None))
+    expected = posts.hashtags(table).select("post_id", "ts", "hashtag")
+    rows = spark.read.parquet(os.path.join(out, "rows")).drop("batch_id")
+    assert _sorted(rows) == _sorted(expected)
+    text = sorted(r["value"] for r in spark.read.text(os.path.join(out, "text")).collect())
+    assert text == sorted(r["hashtag"] for r in expected.collect())
