@@ -245,10 +245,17 @@ def films_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "T") -> Da
 FILMS_BY_PREFIX_SQL = "select film_id, title from films where starts_with(title, 'T')"
 
 
+def _check_genres(genres) -> list[str]:
+    unknown = [g for g in genres if g not in GENRES]
+    if unknown:
+        raise ValueError(f"unknown genre(s) {unknown}; genres are {GENRES}")
+    return list(genres)
+
+
 def films_in_genres(spark: SparkSession, data_dir: str,
                     genres: tuple[str, ...] = ("action", "drama")) -> DataFrame:
     """Films whose flag is 1 in every listed genre."""
-    return (read_table(spark, data_dir, "films").where(flags_all_set(list(genres)))
+    return (read_table(spark, data_dir, "films").where(flags_all_set(_check_genres(genres)))
             .select("film_id", "title"))
 
 
@@ -257,7 +264,7 @@ FILMS_IN_GENRES_SQL = "select film_id, title from films where action = 1 and dra
 
 def first_films(spark: SparkSession, data_dir: str, genre: str = "action", n: int = 10) -> DataFrame:
     """The first ``n`` titles of one genre in title order (ties by film_id), ranked 1..n."""
-    films = read_table(spark, data_dir, "films").where(F.col(genre) == 1)
+    films = read_table(spark, data_dir, "films").where(F.col(_check_genres([genre])[0]) == 1)
     ranked = top_k(films, [F.col("title").asc(), F.col("film_id").asc()], n)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "film_id", "title")
 

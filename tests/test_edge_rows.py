@@ -123,3 +123,11 @@ def test_forest_with_more_than_a_hundred_places(spark, scratch_dir):
     assert 0.0 <= report["avg_accuracy"] <= 1.0
     preds = places.place_predictions(spark, scratch_dir, params).collect()
     assert [(r["row_id"], r["predicted_place"]) for r in preds] == [(99_999, None)]
+
+
+def test_unknown_genre_is_rejected(spark, films_dir):
+    from sparkwright.plans import movies
+    with pytest.raises(ValueError):
+        movies.first_films(spark, films_dir, genre="space opera")
+    with pytest.raises(ValueError):
+        movies.films_in_genres(spark, films_dir, genres=("action", "Drama"))
