@@ -40,7 +40,7 @@ def incidents_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCIDENTS_BY_DATE_SQL = """
-select strptime(incident_date, '%m/%d/%Y')::date as date, cast(count(incident_num) as bigint) as incidents
+select try_strptime(incident_date, '%m/%d/%Y')::date as date, cast(count(incident_num) as bigint) as incidents
 from incidents group by 1
 """
 
