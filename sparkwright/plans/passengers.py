@@ -95,10 +95,11 @@ parts as (
   from lines
 ),
 passengers_parsed as (
-  select cast(nullif(f.id, '') as bigint) as passenger_id, cast(nullif(f.survived, '') as integer) as survived,
-         cast(nullif(f.pclass, '') as integer) as pclass, nullif(replace(f.name, '""', '"'), '') as name,
-         nullif(f.sex, '') as sex, cast(nullif(f.age, '') as double) as age,
-         cast(nullif(f.fare, '') as double) as fare, nullif(f.embarked, '') as embarked
+  select try_cast(nullif(f.id, '') as bigint) as passenger_id,
+         try_cast(nullif(f.survived, '') as integer) as survived,
+         try_cast(nullif(f.pclass, '') as integer) as pclass, nullif(replace(f.name, '""', '"'), '') as name,
+         nullif(f.sex, '') as sex, try_cast(nullif(f.age, '') as double) as age,
+         try_cast(nullif(f.fare, '') as double) as fare, nullif(f.embarked, '') as embarked
   from parts where f.id <> ''
 )
 """

@@ -19,14 +19,14 @@ def daily_revenue(spark: SparkSession, data_dir: str,
                   statuses: tuple[str, ...] = SETTLED_STATUSES) -> DataFrame:
     """Orders and revenue per calendar day for orders whose status is one of ``statuses``."""
     orders = read_table(spark, data_dir, "shop_orders").where(F.col("status").isin(list(statuses)))
-    day = F.to_date(F.substring("order_date", 1, 10), "yyyy-MM-dd")
+    day = F.try_to_date(F.substring("order_date", 1, 10), "yyyy-MM-dd")
     return (orders.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.coalesce(exact_money_sum(F.col("amount")), F.lit(0.0)).alias("revenue")))
 
 
 DAILY_REVENUE_SQL = """
-select cast(substr(order_date, 1, 10) as date) as day, cast(count(*) as bigint) as orders,
+select try_cast(substr(order_date, 1, 10) as date) as day, cast(count(*) as bigint) as orders,
        coalesce(cast(sum(cast(amount as decimal(18,2))) as double), 0) as revenue
 from shop_orders where status in ('COMPLETE', 'CLOSED') group by 1
 """
