@@ -24,7 +24,7 @@ from sparkwright.sources.tables import read_table
 
 def utc_date_of_epoch(seconds: Column) -> Column:
     """Calendar date of epoch seconds in UTC, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
 
 
 # ---------------------------------------------------------------- monthly sentiment
