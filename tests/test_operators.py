@@ -169,3 +169,23 @@ def test_is_small_uses_estimate_then_count(spark):
     small = spark.range(0, 10)
     assert estimated_bytes(small) is not None
     assert is_small(small, max_rows=10) and not is_small(small, max_rows=9)
+
+
+def test_predicate_helpers(spark):
+    from sparkwright.operators import filters
+    df = spark.createDataFrame([("M", "student", "The Kid", 1921), ("m", "student ", "tin", 1990),
+                                ("F", None, "Top", 1920), ("M", "student", None, None)],
+                               "gender string, occupation string, title string, year int")
+    assert filters.where_equal(df, gender="M", occupation="student").count() == 2
+    assert filters.where_in(df, "gender", ["m", "F"]).count() == 2
+    assert df.where(filters.starts_with(F.col("title"), "T")).count() == 2
+    assert df.where(filters.contains(F.col("occupation"), "stud")).count() == 3
+    assert df.where(filters.released_between(F.col("year"), 1920, 1990)).count() == 2
+    years = [r[0] for r in spark.createDataFrame([("01-Jan-1971",), ("4-Feb-1971",), ("",), (None,)], "d string")
+             .select(filters.year_from_date_text(F.col("d"))).collect()]
+    assert years == [1971, 971, None, None]
+
+
+def test_preview_fetches_at_most_n(spark):
+    from sparkwright.sources.sinks import preview
+    assert len(preview(spark.range(100), 7)) == 7

@@ -246,3 +246,12 @@ def test_hashtag_archive_restart_without_loss_or_repeats(spark, sf0001, scratch_
     assert _sorted(rows) == _sorted(expected)
     text = sorted(r["value"] for r in spark.read.text(os.path.join(out, "text")).collect())
     assert text == sorted(r["hashtag"] for r in expected.collect())
+
+
+def test_console_sink_runs_to_the_end_of_input(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    _write_parts(spark, read_table(spark, sf0001, "log_lines"), src, "seq", 2)
+    counts = logs.running_counts(logs.error_tokens(io.folder_stream(spark, src, "log_lines")))
+    query = io.console(counts, output_mode="complete", rows=5, trigger=None)
+    io.run(query)
+    assert query.lastProgress is not None
