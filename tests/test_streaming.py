@@ -255,3 +255,24 @@ def test_console_sink_runs_to_the_end_of_input(spark, sf0001, scratch_dir):
     query = io.console(counts, output_mode="complete", rows=5, trigger=None)
     io.run(query)
     assert query.lastProgress is not None
+
+
+def test_first_payload_survives_restart(spark, sf0001, scratch_dir):
+    lines = read_table(spark, sf0001, "log_lines")
+    src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
+    _write_parts(spark, lines, src, "seq", 2)
+    names = sorted(os.listdir(src))
+    hold = os.path.join(scratch_dir, "hold")
+    os.makedirs(hold)
+    # the later half arrives first, so the first payload must be replaced after the restart
+    os.replace(os.path.join(src, names[0]), os.path.join(hold, names[0]))
+
+    def start():
+        rows = logs.running_counts_with_first(logs.error_tokens(io.folder_stream(spark, src, "log_lines")))
+        return io.versioned(rows, out, ckpt, trigger=None)
+
+    io.run(start())
+    os.replace(os.path.join(hold, names[0]), os.path.join(src, names[0]))
+    io.run(start())
+    got = io.latest_by_key(spark, out, ["token"])
+    assert _sorted(got) == _sorted(logs.running_counts_with_first(logs.error_tokens(lines)))
