@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm.common import saved, ship, table
+from sparkwright.llm.common import kept_by_worker, saved, ship, table
 
 ship(__name__)
 
@@ -41,7 +41,7 @@ class WordEncoder:
     any text. Texts with unusual white space or with special tokens are encoded whole.
     """
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 700_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
@@ -83,7 +83,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, met, part = WordEncoder(tokenizer_path), Counter(), TaskContext.get().partitionId()
+        encode = kept_by_worker(("words", tokenizer_path), lambda: WordEncoder(tokenizer_path))
+        met, part = Counter(), TaskContext.get().partitionId()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch, out = whole.slice(at, 500), []

@@ -11,6 +11,7 @@ follow another only if merging their joined text gives just these two. One path
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.common import ship, table
+from sparkwright.llm.common import kept_by_worker, ship, table
 
 ship(__name__)
 
@@ -28,7 +29,7 @@ SPACE = "▁"
 class PieceCodec:
     """Ids of texts and texts of ids for a merged-pairs SentencePiece model with byte fallback."""
 
-    def __init__(self, model_path: str, most: int = 400_000) -> None:
+    def __init__(self, model_path: str, most: int = 700_000) -> None:
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         size = range(model.get_piece_size())
@@ -81,37 +82,39 @@ class PieceCodec:
 
     def pieces(self, text: str) -> Iterator[str]:
         """Pieces of a text in order, given out as soon as no later character can change them."""
-        last = {0: ""}  # by place: the piece that ends there on the best path
-        done = 0
+        ids, pairs, longest = self.ids, self.pairs, self.longest
+        last, done = [""], 0  # for each place from ``done`` on: the piece that ends there on the best path
 
-        def path(end: int, start: int) -> list[int]:
+        def path(end: int) -> list[int]:
             places = [end]
-            while places[-1] > start:
-                places.append(places[-1] - len(last[places[-1]]))
+            while places[-1] > done:
+                places.append(places[-1] - len(last[places[-1] - done]))
             return places
 
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
+            piece = ""
+            for start in range(max(done, end - longest), end):
                 piece = text[start:end]
-                if (piece in self.ids or end - start == 1) and start in last and (
-                        not last[start] or self.follows(last[start], piece)):
-                    last[end] = piece
-                    break
-            if end - done >= 4 * self.longest:
-                alive = [set(path(p, done)) for p in range(end - self.longest + 1, end + 1) if p in last]
-                if (meet := max(set.intersection(*alive))) > done:
-                    places = path(meet, done)[::-1]
-                    yield from (last[p] for p in places[1:])
-                    keep = last[meet]
-                    last = {p: piece for p, piece in last.items() if p >= meet}
-                    last[meet], done = keep, meet
-        yield from (last[p] for p in path(len(text), done)[::-1][1:])
+                if piece in ids:
+                    before = last[start - done]
+                    if not before or (fit := pairs.get((before, piece))) or fit is None and self.follows(before, piece):
+                        break
+            last.append(piece)
+            if end - done >= 4 * longest:
+                meet = max(set.intersection(*(set(path(p)) for p in range(end - longest + 1, end + 1))))
+                if meet > done:
+                    yield from [last[p - done] for p in path(meet)[-2::-1]]
+                    last, done = last[meet - done:], meet
+        yield from [last[p - done] for p in path(len(text))[-2::-1]]
 
     def word(self, text: str) -> bytes:
-        ids: list[int] = []
+        found = array("i")
         for piece in self.pieces(text):
-            ids += [self.ids[piece]] if piece in self.ids else [self.bytes_[b] for b in piece.encode()]
-        return np.array(ids, dtype="<i4").tobytes()
+            if (i := self.ids.get(piece)) is not None:
+                found.append(i)
+            else:
+                found.extend(self.bytes_[b] for b in piece.encode())
+        return found.tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; no piece reaches over the start of a word, so words met before are looked up."""
@@ -149,7 +152,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_path)
+        codec = kept_by_worker(("pieces", model_path), lambda: PieceCodec(model_path))
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
