@@ -1,7 +1,7 @@
 """Joins with a checked broadcast.
 
-A lookup side is broadcast only when a count proves it small; otherwise the join is
-left to Spark (sort-merge, with adaptive skew-join splitting of hot keys).
+A lookup side is broadcast only when the planner's size estimate proves it small; otherwise the
+join is left to Spark (sort-merge, with adaptive skew-join splitting of hot keys).
 """
 
 from __future__ import annotations
@@ -9,38 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-# Above this planner estimate a lookup is taken as large without counting it.
-CLEARLY_LARGE_BYTES = 4 << 30
+# Largest lookup, by the planner's estimate in bytes, that is shipped whole to every task.
+BROADCAST_BYTES = 64 << 20
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (file sizes for scans), or None if unknown."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size) if isinstance(size, int) else int(size.toString())
-    except Exception:
-        return None
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes for scans); runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    A lookup whose estimated size is clearly large is rejected without running anything;
-    otherwise at most ``max_rows + 1`` rows are counted.
-    """
-    size = estimated_bytes(df)
-    if size is not None and size > CLEARLY_LARGE_BYTES:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    return estimated_bytes(df) <= max_bytes
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: list[str] | str | Column,
-                how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup when its size is proven small."""
-    side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
-    return facts.join(side, on, how)
+                how: str = "inner", max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join a large table to a lookup, broadcasting the lookup when it is known to be small."""
+    return facts.join(F.broadcast(lookup) if is_small(lookup, max_bytes) else lookup, on, how)
 
 
 PAIR_KEY = ["user_id", "movie_id"]
@@ -69,11 +54,3 @@ def tagged_rating_pairs(ratings: DataFrame, tags: DataFrame,
     return (rated.join(tagged, PAIR_KEY)
             .withColumn("pairs", F.col("r_rows") * F.col("t_rows"))
             .withColumn("rated_pairs", F.col("r_rated") * F.col("t_rows")))
-
-
-def with_district(incidents: DataFrame, districts: DataFrame,
-                  max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Incidents joined to the address lookup: address, district (from the lookup), category."""
-    joined = join_lookup(incidents.select("pd_id", "address", "category"),
-                         districts.select("address", "district"), "address", "inner", max_rows)
-    return joined.select("pd_id", "address", "district", "category")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import BROADCAST_ROW_LIMIT, is_small
+from sparkwright.operators.joins import is_small
 from sparkwright.operators.ranking import rank_by_count, top_k_by_count
 from sparkwright.sources.sinks import write_json
+from sparkwright.sources.catalog import sql
 from sparkwright.sources.tables import read_table
 from sparkwright.session import run_path
 
@@ -105,23 +106,22 @@ TOP_RESOLUTIONS_SQL = _top_sql("resolution", "incidents", 10)
 
 INCIDENT_DISTRICTS_QUERY = """
 SELECT {hint} i.pd_id, i.address, d.district, i.category
-FROM incidents i JOIN address_districts d ON i.address = d.address
+FROM {incidents} i JOIN {address_districts} d ON i.address = d.address
 """
 
 
 def incident_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident with the district(s) its address maps to, joined in SQL over views.
 
-    The address lookup is a reference table; it is broadcast when a row count proves it
+    The address lookup is a reference table; it is broadcast when its size is known to be
     small, so the busiest address (a large share of incidents) never lands in one task.
-    Beyond that size Spark's sort-merge join with adaptive skew splitting takes over.
+    Beyond that size Spark's sort-merge join with adaptive skew splitting takes over. The
+    views live for this statement only and hide no table of the catalog.
     """
-    incidents = read_table(spark, data_dir, "incidents")
     lookup = read_table(spark, data_dir, "address_districts")
-    incidents.createOrReplaceTempView("incidents")
-    lookup.createOrReplaceTempView("address_districts")
-    hint = "/*+ BROADCAST(d) */" if is_small(lookup, BROADCAST_ROW_LIMIT) else ""
-    return spark.sql(INCIDENT_DISTRICTS_QUERY.format(hint=hint))
+    hint = "/*+ BROADCAST(d) */" if is_small(lookup) else ""
+    query = INCIDENT_DISTRICTS_QUERY.replace("{hint}", hint)
+    return sql(spark, query, incidents=read_table(spark, data_dir, "incidents"), address_districts=lookup)
 
 
-INCIDENT_DISTRICTS_SQL = INCIDENT_DISTRICTS_QUERY.format(hint="")
+INCIDENT_DISTRICTS_SQL = INCIDENT_DISTRICTS_QUERY.format(hint="", incidents="incidents", address_districts="address_districts")

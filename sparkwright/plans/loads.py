@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.plans.passengers import parse_passengers, split_passengers
+from sparkwright.session import size_bytes
 from sparkwright.sources import schemas
 from sparkwright.sources.catalog import create_table, describe_tables, load_into, save_table, use_database
-from sparkwright.sources.tables import read_table
+from sparkwright.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 MOVIE_DATABASE = "movielens"
 # Ratings and tags are bucketed alike on their pair key, so joins of the loaded tables need
-# no shuffle. Size the count so that one bucket file of the larger table stays near 128-512 MB.
+# no shuffle. Their number follows the size of the raw ratings, the larger table.
 PAIR_KEY = ["user_id", "movie_id"]
-PAIR_BUCKETS = 64
+BUCKET_BYTES = 256 << 20
 ANALYTICS_DATABASE = "analytics"
 
 
@@ -36,23 +37,29 @@ class LoadResult:
     quarantine: str | None = None
 
 
+def pair_buckets(spark: SparkSession, data_dir: str) -> int:
+    """Buckets for ratings and tags, one for each ``BUCKET_BYTES`` of raw ratings and four at least."""
+    return max(4, -(-size_bytes(spark, table_path(data_dir, "ratings")) // BUCKET_BYTES))
+
+
 def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "append"
 
 
 def load_ratings(spark: SparkSession, data_dir: str, table: str = "ratings",
                  quarantine: str = "ratings_quarantine", overwrite: bool = True,
-                 buckets: int = PAIR_BUCKETS) -> LoadResult:
+                 buckets: int | None = None) -> LoadResult:
     """Accept ratings on the scale [0.5, 5.0]; quarantine the rest with a reason.
 
-    Accepted rows are written unchanged (repeats and re-ratings kept). Both tables are
-    written from the same scan; the counts come from the written tables.
+    Accepted rows are written unchanged (repeats and re-ratings kept). Each table takes one
+    scan; the counts come from the file footers of the written tables.
     """
     raw = read_table(spark, data_dir, "ratings")
     on_scale = F.col("rating").isNotNull() & F.col("rating").between(0.5, 5.0)
     reason = (F.when(F.col("rating").isNull(), F.lit("rating is null"))
               .otherwise(F.lit("rating outside [0.5, 5.0]")))
-    save_table(raw.where(on_scale), table, _mode(overwrite), bucket_by=PAIR_KEY, buckets=buckets)
+    save_table(raw.where(on_scale), table, _mode(overwrite), bucket_by=PAIR_KEY,
+               buckets=buckets or pair_buckets(spark, data_dir))
     save_table(raw.where(~F.coalesce(on_scale, F.lit(False))).withColumn("reason", reason),
                quarantine, _mode(overwrite))
     accepted = spark.table(table).count()
@@ -62,47 +69,49 @@ def load_ratings(spark: SparkSession, data_dir: str, table: str = "ratings",
 
 
 def load_tags(spark: SparkSession, data_dir: str, table: str = "tags", overwrite: bool = True,
-              buckets: int = PAIR_BUCKETS) -> LoadResult:
+              buckets: int | None = None) -> LoadResult:
     """Tags as they are, into a table declared with a comment if absent (bucketed like ratings)."""
+    buckets = buckets or pair_buckets(spark, data_dir)
     create_table(spark, table, schemas.TAGS, comment="Free-text tags viewers gave to films",
-                 bucket_by=PAIR_KEY, buckets=buckets)
-    load_into(read_table(spark, data_dir, "tags"), table, overwrite=overwrite)
+                 bucket_by=PAIR_KEY, buckets=buckets, renew=overwrite)
+    load_into(read_table(spark, data_dir, "tags").repartition(buckets, *PAIR_KEY), table)
     return LoadResult(table, spark.table(table).count())
 
 
 def load_movie_users(spark: SparkSession, data_dir: str, table: str = "movie_users",
                      overwrite: bool = True) -> LoadResult:
     """Viewers, zip codes kept as text, into a table declared with a comment if absent."""
-    create_table(spark, table, schemas.MOVIE_USERS, comment="Viewers: age, gender, occupation, zip code")
-    load_into(read_table(spark, data_dir, "movie_users"), table, overwrite=overwrite)
+    create_table(spark, table, schemas.MOVIE_USERS, comment="Viewers: age, gender, occupation, zip code",
+                 renew=overwrite)
+    load_into(read_table(spark, data_dir, "movie_users"), table)
     return LoadResult(table, spark.table(table).count())
 
 
 def load_films(spark: SparkSession, data_dir: str, table: str = "films") -> LoadResult:
     """The film catalogue with its nineteen genre flags, replacing earlier contents."""
-    create_table(spark, table, schemas.FILMS, comment="Film catalogue with 0/1 genre flags")
-    load_into(read_table(spark, data_dir, "films"), table, overwrite=True)
+    create_table(spark, table, schemas.FILMS, comment="Film catalogue with 0/1 genre flags", renew=True)
+    load_into(read_table(spark, data_dir, "films"), table)
     return LoadResult(table, spark.table(table).count())
 
 
 def ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     use_database(spark, MOVIE_DATABASE)
-    return spark.table(load_ratings(spark, data_dir).table)
+    return spark.table(f"{MOVIE_DATABASE}.{load_ratings(spark, data_dir).table}")
 
 
 def tags_load(spark: SparkSession, data_dir: str) -> DataFrame:
     use_database(spark, MOVIE_DATABASE)
-    return spark.table(load_tags(spark, data_dir).table)
+    return spark.table(f"{MOVIE_DATABASE}.{load_tags(spark, data_dir).table}")
 
 
 def movie_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     use_database(spark, MOVIE_DATABASE)
-    return spark.table(load_movie_users(spark, data_dir).table)
+    return spark.table(f"{MOVIE_DATABASE}.{load_movie_users(spark, data_dir).table}")
 
 
 def films_load(spark: SparkSession, data_dir: str) -> DataFrame:
     use_database(spark, MOVIE_DATABASE)
-    return spark.table(load_films(spark, data_dir).table)
+    return spark.table(f"{MOVIE_DATABASE}.{load_films(spark, data_dir).table}")
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +129,8 @@ def _load_and_register(spark: SparkSession, data_dir: str, name: str, table: str
     use_database(spark, ANALYTICS_DATABASE)
     raw = read_table(spark, data_dir, name)
     raw.createOrReplaceTempView(f"{name}_raw")
-    save_table(spark.table(f"{name}_raw"), table, _mode(overwrite))
-    return spark.table(table)
+    save_table(raw, table, _mode(overwrite))
+    return spark.table(f"{ANALYTICS_DATABASE}.{table}")
 
 
 def bids_load(spark: SparkSession, data_dir: str, overwrite: bool = True) -> DataFrame:
@@ -138,7 +147,7 @@ def shop_orders_load(spark: SparkSession, data_dir: str, overwrite: bool = True)
     """The retail order export into the ``shop_orders`` table, overwrite or append."""
     use_database(spark, ANALYTICS_DATABASE)
     save_table(read_table(spark, data_dir, "shop_orders"), "shop_orders", _mode(overwrite))
-    return spark.table("shop_orders")
+    return spark.table(f"{ANALYTICS_DATABASE}.shop_orders")
 
 
 def split_checkins(checkins: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ few rows on each side of the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import explode_ngrams
@@ -412,3 +412,26 @@ def tag_ngrams_estimated(spark: SparkSession, data_dir: str, k: int = 5, capacit
 TAG_NGRAMS_ESTIMATED_SQL = f"""
 select n, ngram, cast(frequency as double) as frequency from ({TAG_NGRAMS_ALL_SQL})
 """
+
+
+def monthly_trend(ratings: DataFrame) -> DataFrame:
+    """Ratings and mean rating per film and calendar month (UTC), with the change from the month before.
+
+    Rows without a rating or a time do not count. Changes are null where the film has no rating in the
+    month just before.
+    """
+    day = utc_date_of_epoch(F.col("rated_at"))
+    monthly = (ratings.where("rating is not null and rated_at is not null")
+               .groupBy("movie_id", F.year(day).alias("year"), F.month(day).alias("month"))
+               .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")))
+    number = F.col("year") * 12 + F.col("month")
+    before = Window.partitionBy("movie_id").orderBy(number).rangeBetween(-1, -1)
+    return monthly.select(
+        "movie_id", "year", "month", "ratings", "avg_rating",
+        (F.col("ratings") - F.first("ratings").over(before)).alias("ratings_change"),
+        (F.col("avg_rating") - F.first("avg_rating").over(before)).alias("avg_change"))
+
+
+def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rating trend of every film in the ratings table."""
+    return monthly_trend(read_table(spark, data_dir, "ratings"))

@@ -79,10 +79,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """Files under a path (0 when it does not exist)."""
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
     fs, hpath = _file_system(spark, path)
-    return int(fs.getContentSummary(hpath).getFileCount()) if fs.exists(hpath) else 0
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

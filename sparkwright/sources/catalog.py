@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.session import work_path
+from sparkwright.session import run_path, work_path
 from sparkwright.sources.tables import read_delimited
 
 
@@ -38,8 +38,12 @@ def use_database(spark: SparkSession, name: str, location: str | None = None) ->
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, comment: str | None = None,
-                 fmt: str = "parquet", bucket_by: list[str] | None = None, buckets: int = 0) -> None:
-    """Declare a managed table if it does not exist yet, with an optional table comment.
+                 fmt: str = "parquet", bucket_by: list[str] | None = None, buckets: int = 0,
+                 renew: bool = False) -> None:
+    """Declare a table if it does not exist yet, with an optional table comment.
+
+    With ``renew`` an existing one is declared anew over a fresh folder; results that still read the old
+    folder stay valid.
 
     With ``bucket_by`` the table is hash-bucketed on those columns into ``buckets`` files
     per write; two tables bucketed alike on a join key are joined without a shuffle.
@@ -49,8 +53,12 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, comment:
     if bucket_by:
         cols = ", ".join(f"`{c}`" for c in bucket_by)
         bucket_sql = f" CLUSTERED BY ({cols}) INTO {buckets} BUCKETS"
+    where = ""
+    if renew:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        where = f" LOCATION {_quote(run_path(spark, name))}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl(schema)}) USING {fmt}"
-              f"{bucket_sql}{comment_sql}")
+              f"{bucket_sql}{where}{comment_sql}")
 
 
 def create_external_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
@@ -87,8 +95,16 @@ def load_file(spark: SparkSession, table: str, path: str, sep: str = ",", overwr
 
 def save_table(df: DataFrame, table: str, mode: str = "overwrite",
                bucket_by: list[str] | None = None, buckets: int = 0) -> None:
-    """Write rows to a named managed table, creating it on first use (optionally bucketed)."""
+    """Write rows to a named table, creating it on first use (optionally bucketed).
+
+    Overwriting puts the rows into a fresh folder, so results read from the table before stay valid.
+    Rows are dealt out by bucket first, which gives one file per bucket whatever the number of tasks.
+    """
+    if bucket_by:
+        df = df.repartition(buckets, *bucket_by)
     writer = df.write.mode(mode).format("parquet")
+    if mode == "overwrite":
+        writer = writer.option("path", run_path(df.sparkSession, table))
     if bucket_by:
         writer = writer.bucketBy(buckets, *bucket_by)
     writer.saveAsTable(table)
@@ -126,7 +142,5 @@ def describe_tables(spark: SparkSession, database: str, tables: list[str] | None
 
 
 def sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
-    """Register each keyword argument as a temporary view under its name, then run ``text``."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    """Run ``text`` with each keyword argument standing for its ``{name}``; no lasting view is made."""
+    return spark.sql(text, **views)

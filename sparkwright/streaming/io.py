@@ -18,19 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwright.session import file_count, is_folder
+from sparkwright.session import is_folder, run_path
 from sparkwright.sources.schemas import SCHEMAS
 
 BATCH_INTERVAL = "2 seconds"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one raw table of ``data_dir`` with its declared schema.
 
     The table is either a folder ``<name>.parquet/`` of part files, streamed as they
     arrive, or a single file ``<name>.parquet`` next to other tables, picked out of the
-    folder by a file-name filter.
+    folder by a file-name filter. A micro-batch takes all files that have arrived;
+    ``max_files_per_trigger`` limits it where that is too much at once.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
@@ -42,7 +43,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 
 def folder_stream(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = 1) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every file arriving in ``path`` with the declared schema of dataset ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).format(fmt)
     if max_files_per_trigger:
@@ -93,9 +94,18 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
-    """``run`` for ``availableNow`` queries (``trigger=None``), ``drain`` for interval triggers."""
-    return run(query) if trigger is None else drain(query)
+def finish(query: StreamingQuery, trigger: str | None, keep_running: bool = False) -> StreamingQuery:
+    """``run`` for ``availableNow`` queries (``trigger=None``), ``drain`` for interval triggers.
+
+    With ``keep_running`` an interval query goes on until it is stopped from elsewhere.
+    """
+    return run(query) if trigger is None or keep_running else drain(query)
+
+
+def places(spark: SparkSession, name: str, path: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders of a job: the given ones, to resume it there, or new ones."""
+    base = run_path(spark, name)
+    return path or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
 def archive(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -147,8 +157,12 @@ def versioned(stream: DataFrame, path: str, checkpoint: str, output_mode: str =
     ``transform`` (optional) maps each micro-batch before it is written, e.g. to rank it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform is not None else batch
-        write_versioned(out, batch_id, path)
+        if transform is None:
+            write_versioned(batch, batch_id, path)
+            return
+        batch.persist()
+        write_versioned(transform(batch, batch_id), batch_id, path)
+        batch.unpersist()
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -204,10 +218,3 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def all_batches(spark: SparkSession, path: str) -> DataFrame:
     """Every micro-batch's rows, with its ``batch_id``."""
     return spark.read.parquet(path)
-
-
-def all_batches_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """``all_batches``, or None when no micro-batch has written anything yet."""
-    if file_count(spark, path) == 0:
-        return None
-    return spark.read.parquet(path)

@@ -8,18 +8,17 @@ with ``#``; case and punctuation are kept (``#a,`` and ``#A`` differ from ``#a``
 
 from __future__ import annotations
 
-import datetime as dt
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import space_tokens
 from sparkwright.operators.ranking import top_k_per_group
-from sparkwright.session import run_path
 from sparkwright.sources.tables import read_table
 from sparkwright.streaming import io
-from sparkwright.streaming.logs import (LATENESS, pane_counts, spread_to_windows, whole_seconds,
-                                       windowed_counts, windows_from_pane_counts)
+from sparkwright.streaming.logs import (LATENESS, pane_counts, partial_results, spread_to_windows,
+                                       windows_from_pane_counts)
 
 WINDOW, SLIDE = "60 seconds", "2 seconds"
 
@@ -75,11 +74,6 @@ def trending_reports(stream: DataFrame, path: str, checkpoint: str, k: int = 10,
 
 # ------------------------------------------------------------------ jobs over the post table
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = run_path(spark, name)
-    return f"{base}/out", f"{base}/checkpoint"
-
-
 def archive_hashtags(stream: DataFrame, path: str, checkpoint: str,
                      trigger: str | None = io.BATCH_INTERVAL):
     """Each micro-batch writes its hashtags as text lines under ``path/text`` and as rows
@@ -97,111 +91,71 @@ def archive_hashtags(stream: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
-def stream_hashtags(spark: SparkSession, data_dir: str, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+def stream_hashtags(spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None,
+                    trigger: str | None = io.BATCH_INTERVAL, keep_running: bool = False) -> DataFrame:
     """Every hashtag occurrence of the post stream, archived as text lines per batch."""
-    out, ckpt = _paths(spark, "hashtags")
-    io.finish(archive_hashtags(io.table_stream(spark, data_dir, "posts"), out, ckpt, trigger=trigger), trigger)
-    return spark.read.parquet(f"{out}/rows").drop("batch_id")
+    path, checkpoint = io.places(spark, "hashtags", path, checkpoint)
+    io.finish(archive_hashtags(io.table_stream(spark, data_dir, "posts"), path, checkpoint, trigger=trigger), trigger, keep_running)
+    return spark.read.parquet(f"{path}/rows").drop("batch_id")
 
 
-def stream_filter_posts(spark: SparkSession, data_dir: str,
-                        keywords: tuple[str, ...] = ("spark", "launch"),
-                        trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+def stream_filter_posts(spark: SparkSession, data_dir: str, keywords: tuple[str, ...] = ("spark", "launch"),
+                        path: str | None = None, checkpoint: str | None = None,
+                        trigger: str | None = io.BATCH_INTERVAL, keep_running: bool = False) -> DataFrame:
     """Posts of the stream mentioning any keyword, appended exactly once to Parquet files."""
-    out, ckpt = _paths(spark, "filter_posts")
+    path, checkpoint = io.places(spark, "filter_posts", path, checkpoint)
     kept = filter_posts(io.table_stream(spark, data_dir, "posts"), list(keywords))
-    io.finish(io.archive(kept, out, ckpt, trigger=trigger), trigger)
-    return spark.read.schema("post_id bigint, ts timestamp, author string, text string").parquet(out)
-
-
-def _hashtag_pane_counts(spark: SparkSession, data_dir: str, slide: str,
-                         trigger: str | None = io.BATCH_INTERVAL, lateness: str = LATENESS) -> DataFrame:
-    out, ckpt = _paths(spark, "hashtag_counts")
-    panes = pane_counts(hashtags(io.table_stream(spark, data_dir, "posts")), "hashtag", slide,
-                        lateness=lateness)
-    io.finish(io.versioned(panes, out, ckpt, output_mode="update", trigger=trigger), trigger)
-    return io.latest_by_key(spark, out, ["pane_start", "hashtag"])
+    io.finish(io.archive(kept, path, checkpoint, trigger=trigger), trigger, keep_running)
+    return spark.read.schema("post_id bigint, ts timestamp, author string, text string").parquet(path)
 
 
-def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW,
-                          slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL,
-                          lateness: str = LATENESS) -> DataFrame:
+def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW, slide: str = SLIDE, **run: Any) -> DataFrame:
     """Sliding 60-second hashtag counts every 2 seconds.
 
-    The stream counts each occurrence once, per 2-second pane (state per pane and hashtag,
-    not per window); each window sums its 30 panes when the result is read.
+    Each micro-batch counts its occurrences once, per 2-second pane; each window sums its 30 panes
+    when the result is read. ``run`` takes path, checkpoint, trigger and keep_running.
     """
-    panes = _hashtag_pane_counts(spark, data_dir, slide, trigger, lateness)
+    tags = hashtags(io.table_stream(spark, data_dir, "posts"))
+    parts = partial_results(tags, "hashtag_counts", lambda batch: pane_counts(batch, "hashtag", slide), **run)
+    panes = parts.groupBy("pane_start", "hashtag").agg(F.sum("occurrences").alias("occurrences"))
     return windows_from_pane_counts(panes, "hashtag", size, slide).select(
         "window_start", "window_end", "hashtag", "occurrences")
 
 
-def open_window_reports(posts_rows: DataFrame, first_open, k: int = 10, size: str = WINDOW,
-                        slide: str = SLIDE) -> DataFrame:
-    """Top ``k`` reports of the windows starting at or after ``first_open`` (all when None),
-    computed in batch from the rows that can fall into them."""
-    rows = posts_rows if first_open is None else posts_rows.where(F.col("ts") >= F.lit(first_open))
-    counts = windowed_counts(hashtags(rows), "hashtag", size, slide, lateness=None)
-    if first_open is not None:
-        counts = counts.where(F.col("window_start") >= F.lit(first_open))
-    return rank_windows(counts, k)
+def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str = WINDOW, slide: str = SLIDE,
+                    **run: Any) -> DataFrame:
+    """Top ten hashtags per sliding window with the window's distinct hashtag count, over all posts.
 
+    ``trending_reports`` gives the same reports live, as windows close.
+    """
+    return rank_windows(stream_hashtag_counts(spark, data_dir, size, slide, **run), k)
 
-def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str = WINDOW,
-                    slide: str = SLIDE, trigger: str | None = io.BATCH_INTERVAL,
-                    lateness: str = LATENESS) -> DataFrame:
-    """Top ten hashtags per sliding window with the window's distinct hashtag count.
 
-    The stream reports each window once, when the watermark closes it (``trending_reports``).
-    Closed windows always form a prefix in time, so at the end of this bounded input the
-    windows still open are exactly those starting after the last reported one; they are
-    ranked from a batch read of the input's tail (a pushed-down ``ts`` filter).
-    """
-    out, ckpt = _paths(spark, "trending")
-    query = trending_reports(io.table_stream(spark, data_dir, "posts"), out, ckpt, k, size, slide,
-                             lateness=lateness, trigger=trigger)
-    io.finish(query, trigger)
-    columns = ["window_start", "window_end", "rank", "hashtag", "occurrences", "distinct_tags"]
-    reported = io.all_batches_or_none(spark, out)
-    first_open = None
-    if reported is not None:
-        last = reported.agg(F.max("window_start")).first()[0]
-        first_open = last + dt.timedelta(seconds=whole_seconds(slide)) if last is not None else None
-    tail = open_window_reports(read_table(spark, data_dir, "posts"), first_open, k, size, slide)
-    if reported is None:
-        return tail.select(*columns)
-    return reported.select(*columns).unionByName(tail.select(*columns))
-
-
-def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW,
-                                      slide: str = SLIDE, lg_config_k: int = 14,
-                                      trigger: str | None = io.BATCH_INTERVAL,
-                                      lateness: str = LATENESS) -> DataFrame:
+def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW, slide: str = SLIDE,
+                                      lg_config_k: int = 14, **run: Any) -> DataFrame:
     """Estimated distinct hashtags per sliding window, from fixed-size mergeable sketches.
 
-    The stream keeps one HyperLogLog sketch (2^``lg_config_k`` buckets, about 0.8% error at
-    14) per 2-second pane; each window unions the sketches of its 30 panes.
+    Each micro-batch makes one HyperLogLog sketch (2^``lg_config_k`` buckets, about 0.8% error at 14)
+    per 2-second pane; each window unions the sketches of its 30 panes.
     """
-    out, ckpt = _paths(spark, "distinct_hashtags")
-    tags = hashtags(io.table_stream(spark, data_dir, "posts")).withWatermark("ts", lateness)
-    pane = F.window("ts", slide)
-    sketches = (tags.groupBy(pane.alias("p"))
-                .agg(F.hll_sketch_agg("hashtag", lg_config_k).alias("sketch"))
+    def sketches(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy(F.window("ts", slide).alias("p")).agg(F.hll_sketch_agg("hashtag", lg_config_k).alias("sketch"))
                 .select(F.col("p.start").alias("pane_start"), "sketch"))
-    io.finish(io.versioned(sketches, out, ckpt, output_mode="update", trigger=trigger), trigger)
-    panes = io.latest_by_key(spark, out, ["pane_start"])
-    windows = spread_to_windows(panes, size, slide)
-    return (windows.groupBy("window_start", "window_end")
+
+    parts = partial_results(hashtags(io.table_stream(spark, data_dir, "posts")), "distinct_hashtags", sketches, **run)
+    panes = parts.groupBy("pane_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return (spread_to_windows(panes, size, slide).groupBy("window_start", "window_end")
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("distinct_tags")))
 
 
-def stream_running_hashtags(spark: SparkSession, data_dir: str, trigger: str | None = io.BATCH_INTERVAL) -> DataFrame:
+def stream_running_hashtags(spark: SparkSession, data_dir: str, path: str | None = None, checkpoint: str | None = None,
+                            trigger: str | None = io.BATCH_INTERVAL, keep_running: bool = False) -> DataFrame:
     """Running count of every hashtag; only changed keys are written per batch (update mode)."""
-    out, ckpt = _paths(spark, "running_hashtags")
+    path, checkpoint = io.places(spark, "running_hashtags", path, checkpoint)
     tags = hashtags(io.table_stream(spark, data_dir, "posts"))
     counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"))
-    io.finish(io.versioned(counts, out, ckpt, output_mode="update", trigger=trigger), trigger)
-    return io.latest_by_key(spark, out, ["hashtag"])
+    io.finish(io.versioned(counts, path, checkpoint, output_mode="update", trigger=trigger), trigger, keep_running)
+    return io.latest_by_key(spark, path, ["hashtag"])
 
 
 def author_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

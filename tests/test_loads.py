@@ -86,10 +86,10 @@ def test_load_into_copies_and_appends(spark, sf0001):
 def test_read_delimited_drops_repeated_header(spark, scratch_dir):
     path = os.path.join(scratch_dir, "checkins.csv")
     with open(path, "w") as f:
-        f.write("row_id,x,y,accuracy,checkin_time,place_id\n1,0.5,1.5,10,100,8523065625\n"
-                "row_id,x,y,accuracy,checkin_time,place_id\n2,1.0,2.0,20,200,1757726713\n\n")
+        f.write("row_id,x,y,accuracy,checkin_time,place_id\n1,0.5,1.5,10,100,1000000007\n"
+                "row_id,x,y,accuracy,checkin_time,place_id\n2,1.0,2.0,20,200,2000000011\n\n")
     rows = read_delimited(spark, path, schemas.CHECKINS, header=True).collect()
-    assert [(r["row_id"], r["place_id"]) for r in rows] == [(1, "8523065625"), (2, "1757726713")]
+    assert [(r["row_id"], r["place_id"]) for r in rows] == [(1, "1000000007"), (2, "2000000011")]
 
 
 def test_json_round_trip(spark, sf0001, scratch_dir):
@@ -152,3 +152,22 @@ def test_command_line_runner_writes_result(spark, sf0001, scratch_dir):
     written = sorted((r["rank"], r["category"], r["incidents"]) for r in spark.read.json(out).collect())
     expected = sorted(tuple(r) for r in top_categories(spark, sf0001).collect())
     assert written == expected
+
+
+def test_views_do_not_hide_loaded_tables_and_old_results_stay_readable(spark, sf0001, sf001):
+    from sparkwright.plans.incidents import incident_districts
+    incident_districts(spark, sf0001).count()
+    small = loads.incidents_load(spark, sf0001)
+    n = small.count()
+    assert loads.incidents_load(spark, sf001).count() == read_table(spark, sf001, "incidents").count() > n
+    assert small.count() == n
+    tags = loads.tags_load(spark, sf0001)
+    n = tags.count()
+    assert loads.tags_load(spark, sf001).count() > n == tags.count()
+
+
+def test_bucket_files_do_not_follow_the_number_of_tasks(spark, sf0001):
+    use_database(spark, "bucket_files")
+    loads.load_ratings(spark, sf0001, buckets=5)
+    loads.load_tags(spark, sf0001, buckets=5)
+    assert len(spark.table("ratings").inputFiles()) <= 5 and len(spark.table("tags").inputFiles()) <= 5

@@ -8,42 +8,40 @@ from sparkwright.operators.ranking import rank_by_count, top_k, with_global_rank
 
 
 def test_mean_by(spark):
-    df = spark.createDataFrame([("coffee", 45.0), ("coffee", 20.0), ("coffee", 20.0), ("coffee", 32.0),
-                                ("tea", 48.0), ("tea", 32.0)], "drink string, age double")
-    got = {r["drink"]: r["mean"] for r in agg.mean_by(df, "drink", "age").collect()}
-    assert got == {"coffee": 29.25, "tea": 40.0}
+    df = spark.createDataFrame([("north", 3.0), ("north", 8.5), ("south", 7.0), ("south", None), (None, 1.0)],
+                               "wing string, wait double")
+    got = {r["wing"]: r["mean"] for r in agg.mean_by(df, "wing", "wait").collect()}
+    assert got == {"north": 5.75, "south": 7.0, None: 1.0}
 
 
 def test_sum_count_by(spark):
-    df = spark.createDataFrame([("A", 2.0), ("B", 1.0), ("A", 2.0), ("B", 3.0)], "k string, v double")
+    df = spark.createDataFrame([("kiosk", 0.5), ("web", 12.25), ("kiosk", 0.25), ("kiosk", 9.0)], "k string, v double")
     got = {r["k"]: (r["total"], r["rows"]) for r in agg.sum_count_by(df, "k", "v").collect()}
-    assert got == {"A": (4.0, 2), "B": (4.0, 2)}
+    assert got == {"kiosk": (9.75, 3), "web": (12.25, 1)}
 
 
 def test_count_by_composite(spark):
-    df = spark.createDataFrame([(0, "A"), (0, "A"), (1, "B"), (1, "A")], "r int, c string")
+    df = spark.createDataFrame([(7, "x"), (9, "x"), (7, "z"), (7, "z"), (7, "z")], "r int, c string")
     got = {(r["r"], r["c"]): r["count"] for r in agg.count_by(df, ["r", "c"]).collect()}
-    assert got == {(0, "A"): 2, (1, "A"): 1, (1, "B"): 1}
+    assert got == {(7, "x"): 1, (9, "x"): 1, (7, "z"): 3}
 
 
 def test_sum_by(spark):
-    rows = [("West", "Apple", 2.0, 10), ("West", "Apple", 3.0, 15), ("West", "Orange", 5.0, 15),
-            ("South", "Orange", 3.0, 9), ("South", "Orange", 6.0, 18), ("East", "Milk", 5.0, 5)]
+    rows = [("pier", "rope", 11.5, 4), ("pier", "rope", 0.5, 1), ("mill", "flour", 7.25, 3), ("pier", "tar", 2.0, 8)]
     df = spark.createDataFrame(rows, "store string, product string, amount double, units int")
     got = {(r["store"], r["product"]): (r["amount"], r["units"])
            for r in agg.sum_by(df, ["store", "product"], {"amount": F.col("amount"), "units": F.col("units")}).collect()}
-    assert got == {("West", "Apple"): (5.0, 25), ("West", "Orange"): (5.0, 15),
-                   ("South", "Orange"): (9.0, 27), ("East", "Milk"): (5.0, 5)}
+    assert got == {("pier", "rope"): (12.0, 5), ("mill", "flour"): (7.25, 3), ("pier", "tar"): (2.0, 8)}
 
 
 def test_class_sizes_histogram(spark):
-    labels = ["a"] * 4 + ["b"] * 2 + ["c", "d", "e", "f"]
+    labels = ["oak"] * 9 + ["elm"] * 3 + ["fir"] * 3 + ["yew"] * 12
     df = spark.createDataFrame([(x,) for x in labels], "label string")
     sizes = agg.count_by(df, "label", name="size")
-    assert agg.distinct_count(df, "label").first()[0] == 6
-    assert agg.max_group_size(df, "label").first()[0] == 4
+    assert agg.distinct_count(df, "label").first()[0] == 4
+    assert agg.max_group_size(df, "label").first()[0] == 12
     hist = {r["bucket"]: r["count"] for r in agg.histogram(sizes, "size", 5, 0, 10).collect()}
-    assert hist == {0: 0, 1: 4, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0}
+    assert hist == {0: 0, 1: 0, 2: 2, 3: 0, 4: 0, 5: 1, 6: 1}
 
 
 def test_histogram_bounds_and_overflow(spark):
@@ -110,15 +108,14 @@ def test_tagged_rating_pairs_weights(spark):
     assert got == {"a": (3, 2), "b": (6, 4)}
 
 
-def test_with_district_repeats_and_drops(spark):
-    from sparkwright.operators.joins import with_district
-    inc = spark.createDataFrame([(1, "a st", "THEFT"), (2, "b st", "FRAUD"), (3, "c st", "ARSON")],
-                                "pd_id long, address string, category string")
-    lookup = spark.createDataFrame([("N", "a st"), ("S", "a st"), ("E", "b st"), ("E", "b st")],
-                                   "district string, address string")
-    got = sorted(tuple(r) for r in with_district(inc, lookup).collect())
-    assert got == [(1, "a st", "N", "THEFT"), (1, "a st", "S", "THEFT"),
-                   (2, "b st", "E", "FRAUD"), (2, "b st", "E", "FRAUD")]
+def test_join_lookup_repeats_drops_and_checks_size(spark):
+    from sparkwright.operators.joins import join_lookup
+    facts = spark.createDataFrame([(1, "p"), (2, "q"), (3, "r")], "id long, spot string")
+    lookup = spark.createDataFrame([("N", "p"), ("S", "p"), ("E", "q")], "side string, spot string")
+    for limit, planned in ((1 << 20, True), (0, False)):
+        joined = join_lookup(facts, lookup, "spot", max_bytes=limit)
+        assert sorted((r["id"], r["side"]) for r in joined.collect()) == [(1, "N"), (1, "S"), (2, "E")]
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == planned
 
 
 def test_count_by_date_among_and_stack(spark):
@@ -164,11 +161,15 @@ def test_monthly_sentiment_hot_pair_and_repeats(spark):
     assert r["max_tag"] == "dark" and r["top_tag"] == "Funny"
 
 
-def test_is_small_uses_estimate_then_count(spark):
-    from sparkwright.operators.joins import estimated_bytes, is_small
-    small = spark.range(0, 10)
-    assert estimated_bytes(small) is not None
-    assert is_small(small, max_rows=10) and not is_small(small, max_rows=9)
+def test_monthly_trend_changes_only_over_adjacent_months(spark):
+    from sparkwright.plans.movies import monthly_trend
+    # made-up ratings for the test: December, January and March
+    dec, jan, mar = 1_260_000_000, 1_263_000_000, 1_268_000_000
+    rows = [(4, 2.0, dec), (4, 4.0, dec), (4, 5.0, jan), (4, None, jan), (4, 1.0, mar), (8, 3.0, jan), (8, 3.0, None)]
+    got = sorted(tuple(r) for r in monthly_trend(spark.createDataFrame(
+        rows, "movie_id long, rating double, rated_at long")).collect())
+    assert got == [(4, 2009, 12, 2, 3.0, None, None), (4, 2010, 1, 1, 5.0, -1, 2.0),
+                   (4, 2010, 3, 1, 1.0, None, None), (8, 2010, 1, 1, 3.0, None, None)]
 
 
 def test_predicate_helpers(spark):

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.sources.tables import read_table
@@ -64,12 +65,12 @@ def test_first_payload_and_windows_over_several_batches(spark, sf0001, scratch_d
     src = os.path.join(scratch_dir, "src")
     _write_parts(spark, lines, src, "seq", 4)
     out, ckpt = os.path.join(scratch_dir, "fp"), os.path.join(scratch_dir, "fp_ck")
-    stream = io.folder_stream(spark, src, "log_lines")
+    stream = io.folder_stream(spark, src, "log_lines", max_files_per_trigger=1)
     io.run(io.versioned(logs.running_counts_with_first(logs.error_tokens(stream)), out, ckpt, trigger=None))
     assert _sorted(io.latest_by_key(spark, out, ["token"])) == _sorted(
         logs.running_counts_with_first(logs.error_tokens(lines)))
     out, ckpt = os.path.join(scratch_dir, "w"), os.path.join(scratch_dir, "w_ck")
-    stream = io.folder_stream(spark, src, "log_lines")
+    stream = io.folder_stream(spark, src, "log_lines", max_files_per_trigger=1)
     windowed = logs.windowed_counts(stream, None, "10 seconds", "2 seconds", "lines")
     io.run(io.versioned(windowed, out, ckpt, trigger=None))
     got = io.latest_by_key(spark, out, ["window_start", "window_end"])
@@ -120,9 +121,9 @@ def test_trending_reports_close_windows_once(spark, scratch_dir):
     early.to_parquet(os.path.join(src, "part-000.parquet"), **US)
     late.to_parquet(os.path.join(src, "part-001.parquet"), **US)
     for _ in range(2):
-        io.run(posts.trending_reports(io.folder_stream(spark, src, "posts"), out, ckpt, trigger=None))
+        io.run(posts.trending_reports(io.folder_stream(spark, src, "posts", max_files_per_trigger=1), out, ckpt, trigger=None))
     late.assign(post_id=[5], ts=[base + pd.Timedelta(hours=4)]).to_parquet(os.path.join(src, "part-002.parquet"), **US)
-    io.run(posts.trending_reports(io.folder_stream(spark, src, "posts"), out, ckpt, trigger=None))
+    io.run(posts.trending_reports(io.folder_stream(spark, src, "posts", max_files_per_trigger=1), out, ckpt, trigger=None))
     reports = io.all_batches(spark, out)
     first_window = reports.where(F.col("window_start") == F.lit(base.to_pydatetime())).orderBy("rank").collect()
     assert [(r["hashtag"], r["occurrences"], r["distinct_tags"]) for r in first_window] == [
@@ -142,7 +143,7 @@ def test_text_stream_and_for_each_batch(spark, sf0001, scratch_dir):
     assert written == expected
     seen = []
     batch_ck = os.path.join(scratch_dir, "batch_ck")
-    io.run(io.for_each_batch(io.folder_stream(spark, src, "posts"),
+    io.run(io.for_each_batch(io.folder_stream(spark, src, "posts", max_files_per_trigger=1),
                              lambda df, batch_id: seen.append((batch_id, df.count())), batch_ck, trigger=None))
     assert [b for b, _ in seen] == [0, 1]
     assert sum(n for _, n in seen) == read_table(spark, sf0001, "posts").count()
@@ -191,7 +192,7 @@ def test_compacted_snapshot_reads_like_full_history(spark, sf0001, scratch_dir):
     assert full == _sorted(expected)
 
 
-def test_trending_job_reports_prefix_and_flushes_tail(spark, scratch_dir):
+def test_trending_job_covers_early_and_late_windows(spark, scratch_dir):
     # made-up posts for the test: an early burst closed by a much later one
     src = os.path.join(scratch_dir, "data")
     os.makedirs(src)
@@ -221,12 +222,9 @@ def test_table_stream_reads_a_folder_table(spark, sf0001, scratch_dir):
 def test_pane_assembly_equals_direct_sliding_windows(spark, sf0001):
     rows = posts.hashtags(read_table(spark, sf0001, "posts"))
     direct = logs.windowed_counts(rows, "hashtag", "60 seconds", "2 seconds", lateness=None)
-    panes = logs.pane_counts(rows, "hashtag", "2 seconds", lateness=None)
+    panes = logs.pane_counts(rows, "hashtag", "2 seconds")
     assembled = logs.windows_from_pane_counts(panes, "hashtag", "60 seconds", "2 seconds").select(direct.columns)
     assert _sorted(assembled) == _sorted(direct)
-    lines = read_table(spark, sf0001, "log_lines")
-    texts = logs.windows_from_pane_texts(logs.pane_texts(lines, "2 seconds", lateness=None), "10 seconds", "2 seconds")
-    assert _sorted(texts) == _sorted(logs.window_concat(lines, "10 seconds", "2 seconds", lateness=None))
 
 
 def test_hashtag_archive_restart_without_loss_or_repeats(spark, sf0001, scratch_dir):
@@ -276,3 +274,42 @@ def test_first_payload_survives_restart(spark, sf0001, scratch_dir):
     io.run(start())
     got = io.latest_by_key(spark, out, ["token"])
     assert _sorted(got) == _sorted(logs.running_counts_with_first(logs.error_tokens(lines)))
+
+
+WINDOW_JOBS = [logs.stream_batch_counts, logs.stream_error_windows, logs.stream_line_counts, logs.stream_error_rate_alerts,
+               posts.stream_hashtag_counts, posts.stream_trending, posts.stream_distinct_hashtags_estimate]
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS, ids=[f.__name__ for f in WINDOW_JOBS])
+def test_window_jobs_count_every_row_of_part_files_and_resume(spark, sf0001, scratch_dir, job):
+    name = "log_lines" if job.__module__.endswith("logs") else "posts"
+    whole = read_table(spark, sf0001, name).toPandas().sample(frac=1, random_state=5)
+    folder = os.path.join(scratch_dir, f"{name}.parquet")
+    os.makedirs(folder)
+    run = {"path": os.path.join(scratch_dir, "out"), "checkpoint": os.path.join(scratch_dir, "ckpt"), "trigger": None}
+    for i in range(6):  # times overlap between all files; the last two arrive after a restart
+        if i == 4:
+            job(spark, scratch_dir, **run)
+        whole.iloc[i::6].to_parquet(os.path.join(folder, f"part-{i}.parquet"), **US)
+    assert _sorted(job(spark, scratch_dir, **run)) == _sorted(job(spark, sf0001, trigger=None))
+
+
+def test_one_batch_by_default(spark, sf0001, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    _write_parts(spark, read_table(spark, sf0001, "posts"), src, "post_id", 6)
+    for limit, batches in ((None, 1), (2, 3)):
+        out = os.path.join(scratch_dir, f"out-{limit}")
+        stream = io.folder_stream(spark, src, "posts", max_files_per_trigger=limit)
+        io.run(io.versioned(stream, out, out + "-ckpt", output_mode="append", trigger=None))
+        assert io.all_batches(spark, out).select("batch_id").distinct().count() == batches
+
+
+def test_error_rate_per_component(spark):
+    # made-up log lines for the test
+    at = dt.datetime(2026, 3, 2, 0, 0, 4)
+    rows = [(1, at, "d t ERROR [db] x"), (2, at, "d  t\tINFO [db] xERRORx"), (3, at, "d t INFO [db] fine"),
+            (4, at, "d t INFO [] NOERRORS"), (5, at, "short"), (6, at, "d t error [web] y")]
+    panes = logs.component_panes(spark.createDataFrame(rows, "seq long, ts timestamp, line string"), "2 seconds")
+    rates = logs.error_rates(panes, 0.5, "10 seconds", "2 seconds").where(F.col("window_start") == at)
+    got = {r["component"]: (r["lines"], r["error_lines"], r["alert"]) for r in rates.collect()}
+    assert got == {"db": (3, 2, True), None: (2, 1, False), "web": (1, 0, False)}
