@@ -115,7 +115,7 @@ def test_join_lookup_repeats_drops_and_checks_size(spark):
     for limit, planned in ((1 << 20, True), (0, False)):
         joined = join_lookup(facts, lookup, "spot", max_bytes=limit)
         assert sorted((r["id"], r["side"]) for r in joined.collect()) == [(1, "N"), (1, "S"), (2, "E")]
-        assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == planned
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().optimizedPlan().toString()) == planned
 
 
 def test_count_by_date_among_and_stack(spark):
