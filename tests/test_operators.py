@@ -111,7 +111,7 @@ def test_tagged_rating_pairs_weights(spark):
 def test_join_lookup_repeats_drops_and_checks_size(spark):
     from sparkwright.operators.joins import join_lookup
     facts = spark.createDataFrame([(1, "p"), (2, "q"), (3, "r")], "id long, spot string")
-    lookup = spark.createDataFrame([("N", "p"), ("S", "p"), ("E", "q")], "side string, spot string")
+    lookup = spark.sql("select * from values ('N', 'p'), ('S', 'p'), ('E', 'q') as t(side, spot)")
     for limit, planned in ((1 << 20, True), (0, False)):
         joined = join_lookup(facts, lookup, "spot", max_bytes=limit)
         assert sorted((r["id"], r["side"]) for r in joined.collect()) == [(1, "N"), (1, "S"), (2, "E")]
