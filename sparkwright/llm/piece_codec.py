@@ -29,7 +29,7 @@ SPACE = "▁"
 class PieceCodec:
     """Ids of texts and texts of ids for a merged-pairs SentencePiece model with byte fallback."""
 
-    def __init__(self, model_path: str, most: int = 700_000) -> None:
+    def __init__(self, model_path: str, most: int = 1_500_000) -> None:
         import sentencepiece
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         size = range(model.get_piece_size())
