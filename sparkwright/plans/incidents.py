@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.operators.joins import is_small
+from sparkwright.operators.joins import is_small, join_lookup
 from sparkwright.operators.ranking import rank_by_count, top_k_by_count
 from sparkwright.sources.sinks import write_json
 from sparkwright.sources.catalog import sql
@@ -125,3 +125,46 @@ def incident_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCIDENT_DISTRICTS_SQL = INCIDENT_DISTRICTS_QUERY.format(hint="", incidents="incidents", address_districts="address_districts")
+
+
+def check_districts(incidents: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each incident's district held against those that the lookup gives for its address.
+
+    Addresses match without regard to case and edge spaces. The status is 'unlisted' without a match;
+    'confirmed' or 'conflict' where the incident names a district; else 'filled' when a single district
+    matches, which is then taken over, or 'ambiguous'. An address lies in a few districts at most, so they
+    fit one row, and every incident meets one row of the lookup.
+    """
+    address = F.lower(F.trim("address"))
+    listed = lookup.groupBy(address.alias("_address")).agg(F.collect_set("district").alias("_districts"))
+    joined = join_lookup(incidents.select("pd_id", F.col("district").alias("reported_district"), address.alias("_address")),
+                         listed, "_address", "left")
+    found = F.coalesce(F.array_size("_districts"), F.lit(0))
+    reported = F.col("reported_district")
+    status = (F.when(found == 0, "unlisted")
+              .when(reported.isNotNull(), F.when(F.array_contains("_districts", reported), "confirmed").otherwise("conflict"))
+              .when(found == 1, "filled").otherwise("ambiguous"))
+    return joined.select(
+        "pd_id", "reported_district", found.cast("bigint").alias("lookup_districts"),
+        F.coalesce(reported, F.when(found == 1, F.get("_districts", F.lit(0)))).alias("district"), status.alias("status"))
+
+
+def incident_district_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, fill in and mark the districts of all incidents."""
+    return check_districts(read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "address_districts"))
+
+
+INCIDENT_DISTRICT_CHECK_SQL = """
+with listed as (
+  select lower(trim(address)) as address, count(distinct district) as n, min(district) as one
+  from address_districts group by 1
+), pairs as (
+  select distinct lower(trim(address)) as address, district from address_districts
+)
+select i.pd_id, i.district as reported_district, cast(coalesce(l.n, 0) as bigint) as lookup_districts,
+       coalesce(i.district, case when l.n = 1 then l.one end) as district,
+       case when l.n is null then 'unlisted' when p.district is not null then 'confirmed'
+            when i.district is not null then 'conflict' when l.n = 1 then 'filled' else 'ambiguous' end as status
+from incidents i left join listed l on lower(trim(i.address)) = l.address
+  left join pairs p on lower(trim(i.address)) = p.address and i.district = p.district
+"""

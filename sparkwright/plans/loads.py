@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.plans.passengers import parse_passengers, split_passengers
-from sparkwright.session import size_bytes
+from sparkwright.session import path_exists, run_path, size_bytes
 from sparkwright.sources import schemas
-from sparkwright.sources.catalog import create_table, describe_tables, load_into, save_table, use_database
+from sparkwright.sources.catalog import (create_external_table, create_table, describe_tables, load_into, save_table, sql,
+                                         use_database)
 from sparkwright.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,10 @@ MOVIE_DATABASE = "movielens"
 PAIR_KEY = ["user_id", "movie_id"]
 BUCKET_BYTES = 256 << 20
 ANALYTICS_DATABASE = "analytics"
+# Delimited text that keeps quotes, line breaks and edge spaces, and nulls apart from empty values: a control
+# character stands for null.
+WHOLE_TEXT = {"quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 @dataclass
@@ -109,6 +114,56 @@ def movie_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{MOVIE_DATABASE}.{load_movie_users(spark, data_dir).table}")
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per viewer and film: the latest rating on the scale [0.5, 5.0], the greatest among equally late ones.
+
+    A rating without a time is older than any other.
+    """
+    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
+    return (ratings.where(F.col("rating").between(0.5, 5.0)).groupBy(*PAIR_KEY).agg(latest)
+            .select(*PAIR_KEY, "latest.rating", "latest.rated_at"))
+
+
+def merge_ratings(batch: DataFrame, table: str, buckets: int, renew: bool = False) -> None:
+    """Bring the current ratings in ``table`` up to date with a batch of raw ones, in any order, repeats included.
+
+    The merged rows are written beside the table and take its name when they are complete, so a failed
+    merge leaves the table as it was. With ``renew`` the table starts from this batch.
+    """
+    spark = batch.sparkSession
+    merged = latest_ratings(batch)
+    if not renew and spark.catalog.tableExists(table):
+        merged = latest_ratings(merged.unionByName(spark.table(table)))
+    save_table(merged, f"{table}_merged", bucket_by=PAIR_KEY, buckets=buckets)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {table}_merged RENAME TO {table}")
+
+
+def current_ratings(spark: SparkSession, data_dir: str, merge: bool = False) -> DataFrame:
+    """The current rating of every viewer and film; with ``merge``, together with those already in the table."""
+    use_database(spark, MOVIE_DATABASE)
+    table = f"{MOVIE_DATABASE}.current_ratings"
+    merge_ratings(read_table(spark, data_dir, "ratings"), table, pair_buckets(spark, data_dir), renew=not merge)
+    return spark.table(table)
+
+
+def viewers_external_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the viewers as pipe-delimited text and read them through an external table over the files.
+
+    Every run publishes to a new folder, unless one is given; a given folder that holds a complete copy is
+    not written again. Dropping the table leaves the files.
+    """
+    use_database(spark, MOVIE_DATABASE)
+    path, table = folder or run_path(spark, "viewers"), f"{MOVIE_DATABASE}.viewers"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        viewers = read_table(spark, data_dir, "movie_users").select(*schemas.MOVIE_USERS.names)
+        viewers.write.options(sep="|", quoteAll=True, maxRecordsPerFile=1_000_000, **WHOLE_TEXT).csv(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    create_external_table(spark, table, schemas.MOVIE_USERS, path, sep="|", comment="Viewers, published as delimited text",
+                          more_options=WHOLE_TEXT | {"multiLine": "true"})
+    return sql(spark, f"SELECT * FROM {table}")
+
+
 def films_load(spark: SparkSession, data_dir: str) -> DataFrame:
     use_database(spark, MOVIE_DATABASE)
     return spark.table(f"{MOVIE_DATABASE}.{load_films(spark, data_dir).table}")
@@ -185,6 +240,12 @@ def load_passengers(spark: SparkSession, data_dir: str, table: str = "passengers
 RATINGS_LOAD_SQL = "select * from ratings where rating is not null and rating between 0.5 and 5.0"
 TAGS_LOAD_SQL = "select * from tags"
 MOVIE_USERS_LOAD_SQL = "select * from movie_users"
+VIEWERS_EXTERNAL_TABLE_SQL = "select * from movie_users"
+CURRENT_RATINGS_SQL = """
+select user_id, movie_id, rating, rated_at from (
+  select *, row_number() over (partition by user_id, movie_id order by rated_at desc nulls last, rating desc) as nth
+  from ratings where rating between 0.5 and 5.0) where nth = 1
+"""
 FILMS_LOAD_SQL = "select * from films"
 BIDS_LOAD_SQL = "select * from bids"
 INCIDENTS_LOAD_SQL = "select * from incidents"

@@ -62,9 +62,10 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, comment:
 
 
 def create_external_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
-                          sep: str = ",", comment: str | None = None, hive_text: bool = False) -> None:
+                          sep: str = ",", comment: str | None = None, hive_text: bool = False,
+                          more_options: dict[str, str] | None = None) -> None:
     """Declare a table over delimited text files at ``path`` if it does not exist yet."""
-    options = {"sep": sep}
+    options = {"sep": sep, **(more_options or {})}
     if hive_text:
         options.update({"quote": "\u0000", "nullValue": "\\N"})
     opts = ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in options.items())

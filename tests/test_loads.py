@@ -171,3 +171,27 @@ def test_bucket_files_do_not_follow_the_number_of_tasks(spark, sf0001):
     loads.load_ratings(spark, sf0001, buckets=5)
     loads.load_tags(spark, sf0001, buckets=5)
     assert len(spark.table("ratings").inputFiles()) <= 5 and len(spark.table("tags").inputFiles()) <= 5
+
+
+def test_viewers_text_keeps_odd_values(spark, scratch_dir):
+    # made-up viewers whose texts hold separators, quotes, line breaks, edge spaces and escapes
+    odd = [None, "", " edge ", "a|b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "back\\slash", "\\N", "null", "É漢"]
+    rows = [(i, None if i % 2 else i, v, v or "x", v) for i, v in enumerate(odd)]
+    spark.createDataFrame(rows, schemas.MOVIE_USERS).write.parquet(os.path.join(scratch_dir, "movie_users.parquet"))
+    folder = os.path.join(scratch_dir, "published")
+    for _ in range(2):
+        assert sorted(map(tuple, loads.viewers_external_table(spark, scratch_dir, folder).collect())) == rows
+    spark.sql(f"DROP TABLE {loads.MOVIE_DATABASE}.viewers")
+    assert os.path.exists(os.path.join(folder, "_SUCCESS"))
+
+
+def test_ratings_merged_in_any_order_equal_one_run(spark):
+    # made-up ratings: re-ratings, equal times, missing times, one off the scale
+    rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 2.0, 20), (1, 2, 5.0, None), (1, 2, 1.0, None), (2, 1, 9.0, 5), (2, 2, 2.5, None),
+            (2, 2, 1.5, 1), (3, 1, None, 7)]
+    expected = [(1, 1, 4.0, 20), (1, 2, 5.0, None), (2, 2, 1.5, 1)]
+    use_database(spark, "merged_ratings")
+    for order in (rows, rows[::-1], rows[4:] + rows[:4]):
+        for i, part in enumerate((order[:5], order[5:], order[:5])):
+            loads.merge_ratings(spark.createDataFrame(part, schemas.RATINGS), "merged_ratings.latest", 2, renew=i == 0)
+        assert sorted(map(tuple, spark.table("merged_ratings.latest").collect())) == expected
