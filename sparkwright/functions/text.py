@@ -35,12 +35,11 @@ def ngrams_of(sentence_words: Column, n: int) -> Column:
 def explode_ngrams(df: DataFrame, text_col: str, ns: list[int], weight: Column | None = None
                    ) -> DataFrame:
     """One row per n-gram occurrence: (n, ngram, weight) for every n in ``ns``."""
-    words = sentences(F.col(text_col))
-    tagged = F.concat(*[_with_size(ngrams_of(words, n), n) for n in ns])
     w = F.lit(1).cast("bigint") if weight is None else weight
-    return (df.where(F.col(text_col).isNotNull())
-            .select(F.explode(tagged).alias("g"), w.alias("weight"))
-            .select("g.n", "g.ngram", "weight"))
+    # Words are found once, in a step of their own, whatever the number of sizes.
+    split = df.where(F.col(text_col).isNotNull()).select(sentences(F.col(text_col)).alias("_words"), w.alias("weight"))
+    tagged = F.concat(*[_with_size(ngrams_of(F.col("_words"), n), n) for n in ns])
+    return split.select(F.explode(tagged).alias("g"), "weight").select("g.n", "g.ngram", "weight")
 
 
 def _with_size(grams: Column, n: int) -> Column:
