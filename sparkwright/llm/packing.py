@@ -16,6 +16,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class WordEncoder:
     any text. Texts with unusual white space or with special tokens are encoded whole.
     """
 
-    def __init__(self, path: str, most: int = 700_000) -> None:
+    def __init__(self, path: str, most: int = 1_500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
@@ -63,14 +64,13 @@ class WordEncoder:
             yield from (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [None if ODD_SPACES.search(t) or any(s in t for s in self.special) else (" " + t).split(" ")[1:] for t in texts]
-        firsts = self.raw([w[0] if w else t for w, t in zip(words, texts, strict=True)])
+        parts = [(t, "", "") if ODD_SPACES.search(t) or any(s in t for s in self.special) else t.partition(" ") for t in texts]
+        firsts, words = self.raw([p[0] for p in parts]), [p[2].split(" ") if p[1] else [] for p in parts]
         if len(self.known) > self.most:
             self.known.clear()
-        new = list(set().union(*(w[1:] for w in words if w)) - self.known.keys())
+        new = list(filterfalse(self.known.__contains__, set().union(*words)))
         self.known.update(zip(new, self.look_up(new), strict=True))
-        return [first + b"".join(map(self.known.__getitem__, w[1:])) if w else first
-                for w, first in zip(words, firsts, strict=True)]
+        return [first + b"".join(map(self.known.__getitem__, w)) for w, first in zip(words, firsts, strict=True)]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
