@@ -4,8 +4,8 @@ Each task folds its rows into at most ``capacity`` counters per group (for each
 value, e.g. n-gram length): when the counters overflow, every counter is lowered by the
 (capacity+1)-th largest value and non-positive ones are dropped. Summaries of all tasks
 are then summed per key and cut to the top ``capacity`` per group, which is again a
-valid summary. Any key whose true weight exceeds ``total / (capacity + 1)`` survives,
-and a kept counter never exceeds the true weight.
+valid summary. Any key whose true weight exceeds about ``2 * total / capacity`` survives both
+cuts, and a kept counter never exceeds the true weight.
 """
 
 from __future__ import annotations

@@ -396,7 +396,7 @@ def tag_ngrams_estimated(spark: SparkSession, data_dir: str, k: int = 5, capacit
     Pass one keeps Misra-Gries counters per task and merges them into at most
     ``capacity`` candidates per n; pass two counts the candidates exactly over all tag
     rows through a broadcast semi-join whose size is bounded by ``3 * capacity``.
-    Every phrase holding more than 1/(capacity+1) of its n's occurrences is a candidate,
+    Every phrase holding more than about 2/capacity of its n's occurrences is a candidate,
     so the result is exact whenever the fifth phrase is that frequent.
     """
     tags = read_table(spark, data_dir, "tags").where(F.col("tag").isNotNull())
