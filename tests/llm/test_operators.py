@@ -226,6 +226,25 @@ def test_repeated_lines_equal_brute_force(spark, most):
     assert {(g.doc_id, g.line_no) for g in got.collect()} == expected
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    r = random.Random(5)
+    base = [words(s, n).split() for s, n in enumerate([12, 16, 25, 40, 90])] + [list("漢字仮名交文章例題" * 9)]
+
+    def changed(line):
+        line, unspaced = list(line), line[0] == "漢"
+        for _ in range(r.randint(1, 2 + len(line) // 6)):
+            i = r.randrange(len(line))
+            line[i:i + r.randint(0, 1)] = r.choice([[], ["新" if unspaced else "internationally"]])
+        return line
+
+    lines = [x for b in base for x in [b, *(changed(b) for _ in range(14))]]
+    texts = [("" if "漢" in x else " ").join(x) for x in lines]
+    near = {i for i, x in enumerate(lines) for j, y in enumerate(lines[:i])
+            if min(len(texts[i]), len(texts[j])) >= 60 and edits(x, y) <= min(len(x), len(y)) // 8}
+    got = {g.doc_id for g in line_dedup.repeated_lines(docs(spark, texts)).collect()}
+    assert got == near | {i for i, t in enumerate(texts) if t in texts[:i]} and 20 < len(got) < len(texts) - len(base)
+
+
 def test_line_dedup_keeps_every_row_and_column(spark):
     out = line_dedup.without_repeated_lines(docs(spark, [*ODD_TEXTS, "a line that is repeated\nshort", "a line that is repeated\nshort"], hash="x"))
     texts = {r.doc_id: r.text for r in out.collect()}
