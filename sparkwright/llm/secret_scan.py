@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
 Long runs of token characters are candidates: keys, but also hashes in file names, long compound words and
-paths. A forest judges each by its length, the changes between kinds of characters in it, how much of it
+paths. So are shorter values that a credential's name is given. A forest judges each by its length, the changes between kinds of characters in it, how much of it
 common words cover, whether it stands in a path, and the words beside it. It learns from labelled findings;
 where a team has none of its own, the clear cases in the documents serve: a value with digits assigned to a
 credential's name is a secret, a run made of words or part of a path is not. Only built-in functions
@@ -18,10 +18,20 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm.common import saved, table
 
-CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}"
-#: Names that announce a credential, and marks between a name and its value.
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|auth|bearer|credential)"
-ASSIGNED = r"[=:]\s*[\"']?$"
+#: Names that announce a credential ("author" and "secretary" do not), and marks between a name and its value.
+NAMES = r"token|secret(?!ar)|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|auth(?!or(?!iz))|bearer|credential"
+CREDENTIAL = rf"(?i)({NAMES})"
+GIVEN = r"[=:]>?\s{0,3}\\?[\"']?(?:(?i:bearer|basic)\s)?"
+ASSIGNED = GIVEN + "$"
+#: A value that a credential's name is given; the first two conditions are implied by the third, but quick to check.
+NAMED_VALUE = (rf"(?<=[=:>\s\"'])(?<={GIVEN})(?<=(?i:{NAMES})[\w\-]{{0,20}}\\?[\"']?\s{{0,3}}{GIVEN})"
+               r"(?!//|(?i:bearer|basic)\s)[^\s\"'\\=:>][^\s\"'\\]{2,}[^\s\"'\\,;.)\]}]")
+#: A long run from its start to its end, padding included, unless it is itself the name that a value is given to.
+RUN = r"[A-Za-z0-9+/_\-]"
+LONG_CHARS = 16
+LONG_RUN = (rf"(?<!{RUN})(?={RUN}{{{LONG_CHARS}}})(?!{RUN}{{0,80}}?(?i:{NAMES})[\w\-]{{0,20}}\\?[\"']?\s{{0,3}}[=:])"
+            rf"{RUN}++(?:={{1,2}}(?!{RUN}))?")
+CANDIDATE = f"{NAMED_VALUE}|{LONG_RUN}"
 IN_PATH = r"(://|www\.|[/\\])[^\s\"']*$"
 CONTEXT = 40
 #: Common words of the corpus that count as its dictionary, and bound on the findings that the forest learns from.
@@ -77,7 +87,8 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def clear_cases(found: DataFrame) -> DataFrame:
     """Described candidates whose label is beyond doubt: secrets (1) and false positives (0)."""
     secret = (F.col("named") * F.col("assigned") * (1 - F.col("in_path")) == 1) & (F.col("digits") > 0.1)
-    harmless = ((F.col("digits") == 0) & (F.col("assigned") == 0)) | ((F.col("in_path") == 1) & (F.col("named") == 0))
+    harmless = (((F.col("digits") == 0) & ((F.col("assigned") == 0) | (F.col("coverage") == 1)))
+                | ((F.col("in_path") == 1) & (F.col("named") == 0)))
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
@@ -100,7 +111,7 @@ def fit(labelled: DataFrame) -> RandomForestClassificationModel | None:
 def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
     """Described candidates with the forest's ``score`` (0 to 1) and ``is_secret``; without a forest, by the clear cases."""
     if model is None:
-        score = (F.col("named") * F.col("assigned") * (1 - F.col("in_path"))).cast("double")
+        score = (F.col("named") * F.col("assigned") * (1 - F.col("in_path")) * (F.col("coverage") < 1).cast("int")).cast("double")
         return found.withColumn("score", score).withColumn("is_secret", F.col("score") >= 0.5)
     ready = VectorAssembler(inputCols=OWN + BESIDE, outputCol="features").transform(found)
     out = model.transform(ready).withColumn("score", vector_to_array("probability")[1])
@@ -119,11 +130,17 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """All documents, with every secret found in ``text`` replaced by ``[secret]``."""
+    """All documents, with every secret found in ``text`` replaced by ``[secret]`` wherever it stands.
+
+    A short one is left alone inside longer words, where it occurs by chance.
+    """
     found = scan(docs).where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
         F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
     joined = docs.join(saved(found, "secrets"), (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text) == F.col("_version")), "left")
-    masked = F.aggregate("_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    alone = [F.lit(r"(?<![\p{L}\p{N}])\Q"), F.lit(r"\E(?![\p{L}\p{N}])")]
+    masked = F.aggregate("_values", F.col("text"), lambda text, value: F.when(
+        F.length(value) >= LONG_CHARS, F.replace(text, value, F.lit(MASK))).otherwise(
+        F.regexp_replace(text, F.concat(alone[0], value, alone[1]), F.lit(MASK))))
     return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 

@@ -196,6 +196,18 @@ def test_secrets_are_masked_and_words_stay(spark):
     assert masked == {i: t and t.replace(keys[i] if i < 60 else "\0", "[secret]") for i, t in enumerate(texts)}
 
 
+def test_short_and_letters_only_credentials_are_masked(spark):
+    # made-up credentials
+    letters = ["".join(random.Random(i).choices("bcdfghjkqwxzBCDFGHJKQWXZ", k=20)) for i in range(20)]
+    for shown in ["API_KEY={}", "MY_SERVICE_ACCESS_TOKEN={}"]:
+        texts = [f"{words(i, 30)} {shown.format(k)} {words(i + 50, 9)} lokamirenutivasolokami" for i, k in enumerate(letters)]
+        masked = {r.doc_id: r.text for r in secret_scan.without_secrets(docs(spark, texts)).collect()}
+        assert masked == {i: t.replace(letters[i], "[secret]") for i, t in enumerate(texts)}
+    texts = [f'{words(i, 30)} password: "hunter{i}!" xhunter{i}!x Author: Lomika lokamirenutivasolokami' for i in range(40)]
+    masked = {r.doc_id: r.text for r in secret_scan.without_secrets(docs(spark, texts)).collect()}
+    assert masked == {i: t.replace(f'"hunter{i}!"', '"[secret]"') for i, t in enumerate(texts)}
+
+
 # ------------------------------------------------------------------ line dedup
 
 def edits(a, b):
