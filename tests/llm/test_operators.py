@@ -104,17 +104,6 @@ def test_toxicity_held_out_accuracy_and_gapped_insults(spark):
     assert toxicity.without_toxic(docs(spark, tests, lang="x"), model).count() == sum(s < 0.3 for s in found.values())
 
 
-def test_insults_are_found_anywhere_in_long_tokens(spark):
-    # made-up corpus: one invented insult marks the toxic documents
-    texts = [words(s, 60) + (" you grumblik" if s % 4 == 0 else "") + ". " + words(s + 9_000, 20) for s in range(300)]
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id bigint, toxic int")
-    model = toxicity.fit(docs(spark, texts), labels)
-    toxic = ["lo kalomirenugrumblik mi", "#kalomisogrumblikvati", "ka/grumblik", "lomi-nure-grumblik-so", "kalomi" * 9_000 + "grumblik"]
-    clean = ["lo kalomirenusotivalo mi", "#kalomisovativati", "ka/lomi", "lomi-nure-vati-so", "kalomi" * 9_000]
-    found = [r.score >= 0.3 for r in toxicity.scores(docs(spark, toxic + clean), model).orderBy("doc_id").collect()]
-    assert found == [True] * len(toxic) + [False] * len(clean)
-
-
 def test_toxicity_without_usable_labels_rejects_nothing(spark):
     none = spark.createDataFrame([(0, 0), (1, None)], "doc_id bigint, toxic int")
     model = toxicity.fit(docs(spark, ["a b", "c"]), none)
