@@ -123,12 +123,23 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW
 
 
 def stream_trending(spark: SparkSession, data_dir: str, k: int = 10, size: str = WINDOW, slide: str = SLIDE,
-                    **run: Any) -> DataFrame:
+                    path: str | None = None, checkpoint: str | None = None, trigger: str | None = io.BATCH_INTERVAL,
+                    keep_running: bool = False) -> DataFrame:
     """Top ten hashtags per sliding window with the window's distinct hashtag count, over all posts.
 
-    ``trending_reports`` gives the same reports live, as windows close.
+    While the stream runs, ``trending_reports`` writes each window's report to ``path``-reports as the window
+    closes. The returned result is built from all panes, so it also has late posts and windows still open.
     """
-    return rank_windows(stream_hashtag_counts(spark, data_dir, size, slide, **run), k)
+    path, checkpoint = io.places(spark, "trending", path, checkpoint)
+    live = trending_reports(io.table_stream(spark, data_dir, "posts"), f"{path}-reports", f"{checkpoint}-reports",
+                            k, size, slide, trigger=trigger)
+    try:
+        counts = stream_hashtag_counts(spark, data_dir, size, slide, path=path, checkpoint=checkpoint, trigger=trigger,
+                                       keep_running=keep_running)
+        io.finish(live, trigger)
+    finally:
+        live.stop()
+    return rank_windows(counts, k)
 
 
 def stream_distinct_hashtags_estimate(spark: SparkSession, data_dir: str, size: str = WINDOW, slide: str = SLIDE,

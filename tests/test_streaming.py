@@ -203,7 +203,10 @@ def test_trending_job_covers_early_and_late_windows(spark, scratch_dir):
                          "author": ["a", "b", "c", "d", "e"],
                          "text": ["#x #y", "#x", "#z", "#w", "#w #v"]})
     rows.to_parquet(os.path.join(src, "posts.parquet"), **US)
-    got = posts.stream_trending(spark, src)
+    out = os.path.join(scratch_dir, "out")
+    got = posts.stream_trending(spark, src, path=out)
+    reported = io.all_batches(spark, f"{out}-reports").where(F.col("window_start") == F.lit(base.to_pydatetime())).orderBy("rank")
+    assert [(x["hashtag"], x["occurrences"]) for x in reported.collect()] == [("#x", 2), ("#y", 1), ("#z", 1)]
     static = read_table(spark, src, "posts")
     expected = posts.rank_windows(logs.windowed_counts(posts.hashtags(static), "hashtag", "60 seconds",
                                                        "2 seconds", lateness=None))
