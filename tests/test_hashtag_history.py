@@ -25,7 +25,8 @@ def test_few_folders_hold_every_batch_once(spark, scratch_dir):
     assert [f.split("height-")[1] for f in folders_to_read(spark, scratch_dir, 3)] == ["2/0", "1/3", "0/12", "0/13"]
     days = history(spark, scratch_dir, "day", fanout=3)
     assert {r.level for r in days.collect()} == {"day"}
-    assert days._jdf.queryExecution().executedPlan().toString().count("PartitionFilters: [isnotnull(level") == 4
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("PartitionFilters: [isnotnull(level") >= 4
 
 
 def test_resumed_stream_equals_one_count(spark, sf0001, scratch_dir):
