@@ -29,8 +29,8 @@ PAIR_KEY = ["user_id", "movie_id"]
 BUCKET_BYTES = 256 << 20
 ANALYTICS_DATABASE = "analytics"
 # Delimited text that keeps quotes, line breaks and edge spaces, and nulls apart from empty values: a control
-# character stands for null.
-WHOLE_TEXT = {"quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": "",
+# character stands for null. Without a fixed line separator, a file that begins with other line breaks loses them.
+WHOLE_TEXT = {"lineSep": "\n", "quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": "",
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -128,9 +128,12 @@ def merge_ratings(batch: DataFrame, table: str, buckets: int, renew: bool = Fals
     """Bring the current ratings in ``table`` up to date with a batch of raw ones, in any order, repeats included.
 
     The merged rows are written beside the table and take its name when they are complete, so a failed
-    merge leaves the table as it was. With ``renew`` the table starts from this batch.
+    merge leaves the table as it was. One that was stopped before the complete rows had taken the name is finished
+    first. With ``renew`` the table starts from this batch.
     """
     spark = batch.sparkSession
+    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(f"{table}_merged"):
+        spark.sql(f"ALTER TABLE {table}_merged RENAME TO {table}")
     merged = latest_ratings(batch)
     if not renew and spark.catalog.tableExists(table):
         merged = latest_ratings(merged.unionByName(spark.table(table)))
@@ -147,21 +150,33 @@ def current_ratings(spark: SparkSession, data_dir: str, merge: bool = False) ->
     return spark.table(table)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """Number of rows and a sum of their hashes, whatever their order."""
+    return "{}-{}".format(*rows.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")), F.lit(0))).first())
+
+
 def viewers_external_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the viewers as pipe-delimited text and read them through an external table over the files.
 
-    Every run publishes to a new folder, unless one is given; a given folder that holds a complete copy is
-    not written again. Dropping the table leaves the files.
+    Every run publishes to a new folder, unless one is given. A given folder that holds these viewers is not written
+    again; if it holds others, they stay, and the present ones go to a folder beside it, named for their content.
+    Dropping the table leaves the files.
     """
     use_database(spark, MOVIE_DATABASE)
     path, table = folder or run_path(spark, "viewers"), f"{MOVIE_DATABASE}.viewers"
+    viewers = read_table(spark, data_dir, "movie_users").select(*schemas.MOVIE_USERS.names)
+
+    def declared(path: str) -> DataFrame:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        create_external_table(spark, table, schemas.MOVIE_USERS, path, sep="|", comment="Viewers, published as delimited text",
+                              more_options=WHOLE_TEXT | {"multiLine": "true"})
+        return sql(spark, f"SELECT * FROM {table}")
+
+    if path_exists(spark, f"{path}/_SUCCESS") and content_digest(declared(path)) != (present := content_digest(viewers)):
+        path = f"{path}-{present}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        viewers = read_table(spark, data_dir, "movie_users").select(*schemas.MOVIE_USERS.names)
         viewers.write.options(sep="|", quoteAll=True, maxRecordsPerFile=1_000_000, **WHOLE_TEXT).csv(path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    create_external_table(spark, table, schemas.MOVIE_USERS, path, sep="|", comment="Viewers, published as delimited text",
-                          more_options=WHOLE_TEXT | {"multiLine": "true"})
-    return sql(spark, f"SELECT * FROM {table}")
+    return declared(path)
 
 
 def films_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,11 @@ def test_viewers_text_keeps_odd_values(spark, scratch_dir):
         assert sorted(map(tuple, loads.viewers_external_table(spark, scratch_dir, folder).collect())) == rows
     spark.sql(f"DROP TABLE {loads.MOVIE_DATABASE}.viewers")
     assert os.path.exists(os.path.join(folder, "_SUCCESS"))
+    changed = os.path.join(scratch_dir, "changed")
+    spark.createDataFrame(rows[1:], schemas.MOVIE_USERS).write.parquet(os.path.join(changed, "movie_users.parquet"))
+    for _ in range(2):
+        assert sorted(map(tuple, loads.viewers_external_table(spark, changed, folder).collect())) == sorted(rows[1:])
+    assert sorted(map(tuple, loads.viewers_external_table(spark, scratch_dir, folder).collect())) == rows
 
 
 def test_ratings_merged_in_any_order_equal_one_run(spark):
@@ -195,3 +200,12 @@ def test_ratings_merged_in_any_order_equal_one_run(spark):
         for i, part in enumerate((order[:5], order[5:], order[:5])):
             loads.merge_ratings(spark.createDataFrame(part, schemas.RATINGS), "merged_ratings.latest", 2, renew=i == 0)
         assert sorted(map(tuple, spark.table("merged_ratings.latest").collect())) == expected
+
+
+def test_merge_stopped_before_the_rename_loses_nothing(spark):
+    use_database(spark, "merged_ratings")
+    table, ratings = "merged_ratings.stopped", [(1, 1, 3.0, 10), (1, 2, 4.0, 10), (2, 1, 5.0, 10)]  # made up
+    loads.merge_ratings(spark.createDataFrame(ratings[:2], schemas.RATINGS), table, 2, renew=True)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}_merged")  # as a merge leaves it that ends after dropping the old table
+    loads.merge_ratings(spark.createDataFrame(ratings[2:], schemas.RATINGS), table, 2)
+    assert sorted(map(tuple, spark.table(table).collect())) == ratings
