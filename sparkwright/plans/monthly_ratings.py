@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.plans.loads import MOVIE_DATABASE
 from sparkwright.session import run_path
-from sparkwright.sources.catalog import use_database
+from sparkwright.sources.catalog import replace_partitions, use_database
 from sparkwright.sources.tables import read_table
 
 TABLE = f"{MOVIE_DATABASE}.ratings_by_month"
@@ -53,13 +53,7 @@ def load_months(ratings: DataFrame, table: str = TABLE, months: Iterable[Month]
         return
     months = list(months)
     wanted = dated_ratings(ratings).where(in_months(months))
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "dynamic")
-    try:
-        wanted.hint("rebalance", "year", "month").write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(setting, before)
+    replace_partitions(wanted.hint("rebalance", "year", "month"), table)
     present = {tuple(r) for r in wanted.select("year", "month").distinct().collect()}
     for month in set(months) - present:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_spec(month)})")

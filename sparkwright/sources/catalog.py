@@ -83,6 +83,17 @@ def load_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
     df.select(*target.columns).write.insertInto(table, overwrite=overwrite)
 
 
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Write rows into a partitioned table in place of the partitions they belong to; others are not touched."""
+    spark, setting = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        load_into(df, table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def load_file(spark: SparkSession, table: str, path: str, sep: str = ",", overwrite: bool = False,
               header: bool = False, hive_text: bool = False) -> None:
     """Read delimited text at ``path`` with the table's own schema and load it into the table.
