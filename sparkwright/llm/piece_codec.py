@@ -69,20 +69,28 @@ class PieceCodec:
         return known
 
     def follows(self, before: str, piece: str) -> bool:
-        """Whether merging keeps the two apart: no part at their border joins over it before it is used up."""
+        """Whether merging keeps the two apart: no part at their border joins over it before it is used up.
+
+        Of merges with equal scores, as all those of spaces have, the one further left comes first.
+        """
         key = (before, piece)
         if (known := self.pairs.get(key)) is None:
             if len(self.pairs) > self.most:
                 self.pairs.clear()
             known = self.pairs[key] = not any(
-                max(made_a, made_b) < min(used_a, used_b) and (joint := self.score.get(a + b)) is not None
+                made_a <= used_b and made_b < used_a and (joint := self.score.get(a + b)) is not None
                 and -joint < used_a and -joint <= used_b
                 for a, made_a, used_a in self.edges(before)[1] for b, made_b, used_b in self.edges(piece)[0])
         return known
 
     def pieces(self, text: str) -> Iterator[str]:
-        """Pieces of a text in order, given out as soon as no later character can change them."""
+        """Pieces of a text in order, given out as soon as no later character can change them.
+
+        Where the best paths have not met, they are compared again when twice as many characters wait, so that
+        a text of one repeated character takes no more time than others.
+        """
         ids, pairs, longest = self.ids, self.pairs, self.longest
+        waiting = 4 * longest
         last, done = [""], 0  # for each place from ``done`` on: the piece that ends there on the best path
 
         def path(end: int) -> list[int]:
@@ -100,11 +108,12 @@ class PieceCodec:
                     if not before or (fit := pairs.get((before, piece))) or fit is None and self.follows(before, piece):
                         break
             last.append(piece)
-            if end - done >= 4 * longest:
+            if end - done >= waiting:
                 meet = max(set.intersection(*(set(path(p)) for p in range(end - longest + 1, end + 1))))
                 if meet > done:
                     yield from [last[p - done] for p in path(meet)[-2::-1]]
                     last, done = last[meet - done:], meet
+                waiting = max(4 * longest, 2 * (end - done))
         yield from [last[p - done] for p in path(len(text))[-2::-1]]
 
     def word(self, text: str) -> bytes:

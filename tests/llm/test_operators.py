@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,14 @@ def test_pieces_equal_the_library_and_round_trip(spark, tokenizers):
     assert {r.doc_id: r.text for r in piece_codec.decode(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_a_million_spaces_take_seconds(spark, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    library, started = sentencepiece.SentencePieceProcessor(model_file=path), time.monotonic()
+    texts = [" " * 1_000_000, "a" + " " * 70_000 + "b"]
+    found = {r.doc_id: r.ids for r in piece_codec.encode(docs(spark, texts), path).collect()}
+    assert time.monotonic() - started < 60 and found == {i: library.encode(t) for i, t in enumerate(texts)}
+
+
 # ------------------------------------------------------------------ SimHash
 
 def brute_groups(fps):
