@@ -80,7 +80,7 @@ def format_conversations(turns: DataFrame, template: Template = CHATML) -> DataF
 
 
 def read_back(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
-    """Conversations out of formatted text: conv_id, turns (role and text), loss_text, formatted_chars.
+    """Conversations out of formatted text: conv_id, turns (role and text), loss_text, formatted_chars, valid.
 
     The turns are parsed from the joined text alone; ``loss_text`` is what the loss flags cover, unescaped.
     """
@@ -89,9 +89,9 @@ def read_back(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
         unescape_role(F.substring_index(part, "\n", 1)).alias("role"),
         unescape(_body(part, template.end)).alias("text")))
     loss = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
-    return formatted.select("conv_id", "segments", text.alias("formatted")).select(
+    return formatted.select("conv_id", "valid", "segments", text.alias("formatted")).select(
         "conv_id", parts.alias("turns"), F.array_join(loss, "").alias("loss_text"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"))
+        F.length("formatted").cast("bigint").alias("formatted_chars"), "valid")
 
 
 def _literal(text: str) -> str:
@@ -108,10 +108,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back from the output, and sum up what came back.
 
     Returns conv_id, n_turns, turns_sha256 (of role, line end, text, line end per turn), loss_chars,
-    loss_sha256 (of the text under the loss flags) and formatted_chars.
+    loss_sha256 (of the text under the loss flags), formatted_chars and valid (whether the turns were in an allowed order).
     """
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read_back(format_conversations(turns)).select(
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length("loss_text").cast("bigint").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
-        "formatted_chars")
+        "formatted_chars", "valid")

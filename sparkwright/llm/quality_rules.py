@@ -142,9 +142,14 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def fit(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learn from rows with a quality label (0 or 1), at most ``TRAINING_ROWS`` chosen by a hash of their id."""
+    """Learn from rows with a quality label (0 or 1), at most ``TRAINING_ROWS`` chosen by a hash of their id.
+
+    A threshold on the hash leaves few more than these, so that no task sends many rows that are not needed.
+    """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    rows = statistics.where(F.col("n_words") >= MIN_WORDS).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    usable, place = statistics.where(F.col("n_words") >= MIN_WORDS).join(known, "doc_id"), F.xxhash64("doc_id")
+    share = min(1.0, 1.2 * TRAINING_ROWS / max(1, usable.count()))
+    rows = usable.where(place <= int(share * (2**64 - 2**11)) - 2**63).orderBy(place, "doc_id").limit(TRAINING_ROWS)
     found = rows.select("quality", *(measure(m).alias(m) for m in MEASURES)).toPandas()
     return learn_rules(found[list(MEASURES)], (found.quality == 0).to_numpy())
 

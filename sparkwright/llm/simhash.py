@@ -19,7 +19,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.common import connected_components, saved, ship, table
@@ -47,16 +47,22 @@ def fingerprint(text: bytes | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every row; ``fp`` is the fingerprint as a signed bigint."""
+                 shingle_words: int = SHINGLE_WORDS, versions: bool = False) -> DataFrame:
+    """(doc_id, fp) of every row; ``fp`` is the fingerprint as a signed bigint.
+
+    With ``versions`` a hash of the text stands between them, which tells the texts of one id apart.
+    """
+    names = ["doc_id", "version", "fp"] if versions else ["doc_id", "fp"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.fromiter((fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()),
+            fps = np.fromiter((fingerprint(t, shingle_words) for t in batch.columns[-1].to_pylist()),
                               dtype=np.uint64, count=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fps.view(np.int64))], names)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, fp bigint")
+    version = [F.xxhash64(text_col).alias("version")] if versions else []
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), *version, F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
 
 
 def tree_links(fps: list[int], radius: int) -> Iterator[tuple[int, int]]:
@@ -179,10 +185,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """The documents, with only the one of smallest id kept from each group of near copies."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    extra = saved(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_copy")).distinct(), "near-copies")
-    return docs.join(extra, docs[id_col] == extra["_copy"], "left_anti")
+    """The documents, with one row kept from each group of near copies: the one of smallest id.
+
+    Different texts may share an id: rows are told apart by id and text, and groups are formed by text alone. Of rows
+    equal in both, any one stays. A row without an id stays only where its group has none with an id.
+    """
+    each = saved(fingerprints(docs, id_col, text_col, shingle_words, versions=True), "fingerprints")
+    nodes = each.select("fp", F.col("fp").alias("node")).distinct()
+    parts = connected_components(near_duplicate_links(nodes, radius)).withColumnRenamed("node", "fp")
+    grouped = each.join(parts, "fp", "left").select(
+        F.coalesce("component", "fp").alias("family"), F.struct(F.col("doc_id").isNull(), "doc_id", "version").alias("row"))
+    families = grouped.groupBy("family", "row").agg(F.count("*").alias("n"))
+    first = families.groupBy("family").agg(F.min("row").alias("first"), F.sum("n").alias("rows")).where("rows > 1")
+    copies = saved(families.join(first, "family").select(
+        F.col("row.doc_id").alias("_id"), F.col("row.version").alias("_version"),
+        (F.col("row") == F.col("first")).alias("_stays"), "n").where("not _stays or n > 1"), "near-copies")
+
+    def same(rows: DataFrame) -> Column:
+        return docs[id_col].cast("bigint").eqNullSafe(rows["_id"]) & (F.xxhash64(docs[text_col]) == rows["_version"])
+
+    repeated = copies.where("_stays")
+    single = docs.join(copies, same(copies), "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

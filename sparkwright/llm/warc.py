@@ -14,8 +14,9 @@ import base64
 import gzip
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ ship(__name__)
 BETWEEN = "\r\n\r\n"
 HEX32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORDS_PER_FILE = 5_000
+NO_TIME = "0001-01-01T00:00:00Z"
 CAPTURE = ("page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, "
            "url_key string, captured_at string, archive string, position bigint")
 
@@ -49,11 +51,13 @@ def write_archives(pages: DataFrame, min_payload: int = 0) -> str:
     """Write pages (page_id, url, html, captured_at) as WARC files; returns their folder.
 
     Among payloads of at least ``min_payload`` bytes that are equal, the record of the largest page_id is
-    the response and the others revisit it. A null html is an empty payload, a null url an empty one.
+    the response and the others revisit it. A null html is an empty payload, a null url an empty one, and a null
+    time the earliest, ``NO_TIME``. Pages without an id are responses without a number. Repeated rows are archived
+    as often as they occur.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ").alias("url"),
-                        "captured_at", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+                        F.coalesce("captured_at", F.lit(NO_TIME)).alias("captured_at"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
     shared = (rows.where(F.octet_length("payload") >= min_payload).groupBy("sha1")
               .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     rows = rows.join(saved(shared.select("sha1", "first"), "shared-payloads"), "sha1", "left")
@@ -63,7 +67,7 @@ def write_archives(pages: DataFrame, min_payload: int = 0) -> str:
     block = F.concat("http", F.when(F.col("again"), "").otherwise(F.col("payload")))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), "page_id", F.lit(">\r\nWARC-Date: "), "captured_at",
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Date: "), "captured_at",
         F.lit("\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Payload-Digest: sha1:"), base32(F.col("sha1")),
         F.when(F.col("again"), F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -90,7 +94,8 @@ def records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 
 
 def page_number(uri: str | None) -> int | None:
-    return int(uri.removeprefix("<urn:page:").removesuffix(">")) if uri else None
+    number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -98,9 +103,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Length and digest of a response are taken from the payload read, and checked against its header.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in batch.itertuples(index=False):
+            for name, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 found = []
                 for at, fields, block in records(gzip.decompress(content)):
                     http, _, payload = block.partition(BETWEEN.encode())
@@ -111,15 +116,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     found.append((page_number(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"],
                                   page_number(fields.get("WARC-Refers-To")), url_key(fields["WARC-Target-URI"]),
                                   fields["WARC-Date"], name, at))
-                out = pd.DataFrame(sorted(found, key=history_order), columns=[c.split()[0] for c in CAPTURE.split(", ")])
-                yield out.astype({"refers_to": "Int64"})
+                yield capture_batch(sorted(found, key=history_order))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("path", "content").mapInPandas(run, CAPTURE)
+    return files.select("path", "content").mapInArrow(run, CAPTURE)
+
+
+def capture_batch(captures: list[tuple]) -> pa.RecordBatch:
+    """Captures as a batch of the columns in ``CAPTURE``; whole numbers stay exact beside nulls."""
+    names, kinds = zip(*(column.split() for column in CAPTURE.split(", ")), strict=True)
+    columns = zip(*captures, strict=True) if captures else [()] * len(names)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, pa.int64() if kind == "bigint" else pa.string()) for values, kind in zip(columns, kinds, strict=True)], list(names))
 
 
 def history_order(capture: tuple) -> tuple:
-    return capture[5], capture[6], capture[0]
+    """URL key, time and page; pages without an id come first."""
+    return capture[5], capture[6], capture[0] is not None, capture[0] or 0
 
 
 def merge_runs(runs: Iterable[list[tuple]]) -> Iterator[tuple]:
@@ -151,18 +164,16 @@ def merge_runs(runs: Iterable[list[tuple]]) -> Iterator[tuple]:
 
 def capture_index(captures: DataFrame) -> DataFrame:
     """All captures in the order of URL key, time and page over the partitions."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: dict[str, list[tuple]] = {}
-        names: list[str] = []
         for batch in batches:
-            names = list(batch.columns)
-            for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False, name=None):
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 runs.setdefault(row[7], []).append(row)
         merged = merge_runs(sorted(slice_, key=history_order) for slice_ in runs.values())  # slices arrive sorted or nearly so
-        while rows := [row for _, row in zip(range(10_000), merged, strict=False)]:
-            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+        while rows := list(islice(merged, 10_000)):
+            yield capture_batch(rows)
 
-    return captures.repartitionByRange("url_key", "captured_at", "page_id").mapInPandas(run, CAPTURE)
+    return captures.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(run, CAPTURE)
 
 
 def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:

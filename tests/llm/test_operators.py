@@ -87,6 +87,14 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays_whatever_its_id(spark):
+    copy, alone, third = words(70, 200), words(71, 200), words(72, 200)
+    # Id 2 stands for a copy and for a text of its own; ids are also missing, and rows repeat.
+    rows = [(1, copy), (2, copy), (2, alone), (3, third), (3, third), (None, third), (None, "rare words"), (None, "rare words"), (None, None), (9, "")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, copy), (2, alone), (3, third), (None, "rare words"), (9, "")], key=str)
+
+
 def test_large_shards_lose_no_link():
     r = np.random.default_rng(3)
     centres = r.integers(0, 1 << 62, 40, dtype=np.uint64)
@@ -137,6 +145,15 @@ def test_archives_round_trip_with_revisits(spark):
         assert (r.record_type, r.refers_to) == (("response", None) if keeper == r.page_id else ("revisit", keeper))
 
 
+def test_archives_of_pages_with_missing_values_can_be_read(spark):
+    big = (1 << 60) + 1
+    rows = [(None, None, None, None), (None, None, None, None), (big, "http://a.b/c", "x", None), (big + 1, "http://a.b/c", "x", "2026-01-01T00:00:00Z")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, captured_at string")
+    found = warc.capture_index(warc.read_archives(spark, warc.write_archives(pages))).collect()
+    assert [(r.page_id, r.record_type, r.refers_to, r.captured_at) for r in found] == [
+        (None, "response", None, warc.NO_TIME)] * 2 + [(big, "revisit", big + 1, warc.NO_TIME), (big + 1, "response", None, "2026-01-01T00:00:00Z")]
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 7, 16])
 def test_loser_tree_merges_any_number_of_runs(k):
     r = random.Random(k)
@@ -285,6 +302,10 @@ def test_chat_round_trip_with_control_strings(spark):
     back = {r.conv_id: r for r in chat_format.read_back(formatted).collect()}
     assert [(t.role, t.text) for t in back[1].turns] == [(r, t or "") for r, t in said] and back[1].loss_text == "|> <"
     assert {r.conv_id: r.valid for r in formatted.collect()} == {1: False, 2: True, 3: False}
+    for r in chat_format.conversation_digests(turns.where("conv_id = 1")).collect():
+        whole = "".join(f"{role}\n{text or ''}\n" for role, text in said)
+        assert (r.n_turns, r.turns_sha256, r.valid) == (len(said), hashlib.sha256(whole.encode()).hexdigest(), False)
+        assert (r.loss_chars, r.loss_sha256) == (4, hashlib.sha256(b"|> <").hexdigest())
 
 
 # ------------------------------------------------------------------ vector search
