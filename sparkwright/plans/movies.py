@@ -17,10 +17,12 @@ from sparkwright.functions.text import explode_ngrams
 from sparkwright.operators.filters import flags_all_set, released_between, year_from_date_text
 from sparkwright.operators.joins import join_lookup, tagged_rating_pairs
 from sparkwright.operators.ranking import top_k, top_k_per_group
-from sparkwright.operators.sketches import frequent_items
 from sparkwright.sources.schemas import GENRES
 from sparkwright.sources.tables import read_table
 
+#: Tasks that merge the phrase sketches of all others.
+SKETCH_MERGERS = 64
+
 
 def utc_date_of_epoch(seconds: Column) -> Column:
     """Calendar date of epoch seconds in UTC, independent of the session time zone."""
@@ -389,20 +391,31 @@ TAG_NGRAMS_GOOD_SQL = _NGRAMS_SQL.format(weights=_RATED_WEIGHTS.format(cond="r.r
 TAG_NGRAMS_BAD_SQL = _NGRAMS_SQL.format(weights=_RATED_WEIGHTS.format(cond="r.rating <= 1"))
 
 
+def frequent_phrases(grams: DataFrame, capacity: int) -> DataFrame:
+    """The most frequent phrases per n, at most ``capacity``; none is missed that makes up more than 1 / ``capacity`` of
+    its n's occurrences.
+
+    Each task sums up its rows in sketches of fixed size, which follow ten times as many phrases as are returned. They
+    merge in two steps, so that no task gets those of all.
+    """
+    size = 10 * capacity
+    parts = (grams.groupBy("n", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)).alias("part"))
+             .agg(F.expr(f"approx_top_k_accumulate(ngram, {size})").alias("sketch")))
+    whole = parts.groupBy("n").agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
+    return whole.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {capacity})")).alias("top")).select("n", F.col("top.item").alias("ngram"))
+
+
 def tag_ngrams_estimated(spark: SparkSession, data_dir: str, k: int = 5, capacity: int = 10_000
                          ) -> DataFrame:
     """Top ``k`` 2-, 3- and 4-word tag phrases with memory bounded by ``capacity`` per n.
 
-    Pass one keeps Misra-Gries counters per task and merges them into at most
-    ``capacity`` candidates per n; pass two counts the candidates exactly over all tag
-    rows through a broadcast semi-join whose size is bounded by ``3 * capacity``.
-    Every phrase holding more than about 2/capacity of its n's occurrences is a candidate,
-    so the result is exact whenever the fifth phrase is that frequent.
+    A first pass finds candidates (:func:`frequent_phrases`). A second one counts these exactly over all tag
+    rows, through a broadcast semi-join of at most ``3 * capacity`` phrases. The result is therefore exact
+    whenever the ``k``-th phrase is frequent enough to be a candidate.
     """
     tags = read_table(spark, data_dir, "tags").where(F.col("tag").isNotNull())
     grams = explode_ngrams(tags, "tag", [2, 3, 4])
-    candidates = frequent_items(grams, "n", "ngram", capacity=capacity).select("n", "ngram")
-    exact = (grams.join(F.broadcast(candidates), ["n", "ngram"], "left_semi")
+    exact = (grams.join(F.broadcast(frequent_phrases(grams, capacity)), ["n", "ngram"], "left_semi")
              .groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("frequency")))
     ranked = top_k_per_group(exact, ["n"], [F.col("frequency").desc(), F.col("ngram").asc()], k)
     return ranked.select(F.col("n").cast("int").alias("n"), "ngram",

@@ -107,18 +107,12 @@ def test_tag_ngrams_estimated_matches_exact(spark, sf001):
         assert est == exact
 
 
-def test_frequent_items_bounded_and_keeps_heavy_keys(spark):
-    from sparkwright.operators.sketches import frequent_items
+def test_frequent_phrases_are_bounded_and_keep_heavy_ones(spark):
+    from sparkwright.plans.movies import frequent_phrases
     rows = [(2, "heavy")] * 300 + [(2, f"rare{i}") for i in range(500)] + [(3, "other")] * 5
-    df = spark.createDataFrame(rows, "n int, ngram string").repartition(4)
-    got = frequent_items(df, "n", "ngram", capacity=10).collect()
-    per_n = {}
-    for r in got:
-        per_n.setdefault(r["n"], []).append(r)
-    assert all(len(v) <= 10 for v in per_n.values())
-    heavy = [r for r in per_n[2] if r["ngram"] == "heavy"]
-    assert heavy and heavy[0]["estimate"] <= 300
-    assert [r["ngram"] for r in per_n[3]] == ["other"]
+    got = frequent_phrases(spark.createDataFrame(rows, "n int, ngram string").repartition(4), capacity=10).collect()
+    per_n = {n: [r.ngram for r in got if r.n == n] for n in (2, 3)}
+    assert len(per_n[2]) <= 10 and "heavy" in per_n[2] and per_n[3] == ["other"]
 
 
 def _brute_force_titles(lines):
