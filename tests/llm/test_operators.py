@@ -283,6 +283,20 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert got == near | {i for i, t in enumerate(texts) if t in texts[:i]} and 20 < len(got) < len(texts) - len(base)
 
 
+def test_large_family_of_near_lines_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, check = [], line_dedup.verified
+
+    def counted(pairs, *more):
+        compared.append(pairs.distinct().count())
+        return check(pairs, *more)
+
+    monkeypatch.setattr(line_dedup, "verified", counted)
+    first = words(3, 40).split()
+    texts = [" ".join([*first[:i % 40], f"changed{i}", *first[i % 40 + 1:]]) for i in range(200)]
+    got = {g.doc_id for g in line_dedup.repeated_lines(docs(spark, texts)).collect()}
+    assert got == set(range(1, 200)) and sum(compared) < 15 * len(texts)
+
+
 def test_line_dedup_keeps_every_row_and_column(spark):
     out = line_dedup.without_repeated_lines(docs(spark, [*ODD_TEXTS, "a line that is repeated\nshort", "a line that is repeated\nshort"], hash="x"))
     texts = {r.doc_id: r.text for r in out.collect()}
