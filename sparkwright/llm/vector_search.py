@@ -94,7 +94,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     # Every group of queries meets every range once: the queries against all rows, in blocks.
     sent = groups.select(F.col("ids").alias("query_ids"), F.col("values").alias("queries"),
                          F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(count - 1, 0)).cast("bigint"))).alias("range"))
-    met = sent.join(ranges, "range").select("query_ids", "queries", "ids", "values")
+    # Either side takes far more memory than its files suggest, so none is gathered for a broadcast.
+    met = sent.join(ranges.hint("merge"), "range").select("query_ids", "queries", "ids", "values")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
