@@ -15,9 +15,9 @@ A document scores as its worst word, put on a 0 to 1 scale by logistic calibrati
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -30,12 +30,14 @@ from sparkwright.llm.common import saved, ship, table
 ship(__name__)
 
 DECAY = 0.6
-#: A word is its letters and a mark for its end; it counts by each of its beginnings of so many characters.
+#: A word is its letters and a mark for its end; it counts by each of its stretches of so many characters.
 SHORTEST, LONGEST, END = 4, 9, "$"
 TABLE_BITS = 22
 #: Bounds on what is fitted on the driver: labelled documents of each class, landmarks, clean words to
 #: start from, and words of each kind, the commonest, among which it looks for more.
 TOXIC_DOCS, CLEAN_DOCS, LANDMARKS, CLEAN_WORDS, WORD_POOL = 1_500, 6_000, 600, 3_000, 40_000
+#: How many stretches are scored at once.
+STRETCHES = 20_000
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.3
 
@@ -57,14 +59,15 @@ def plain(token: str) -> str:
     return NOT_LETTERS.sub("", token) + END
 
 
-def letters(words: list[str]) -> np.ndarray:
-    """Code points of a start mark and of each word's first characters, zero where it ends."""
-    out = np.zeros((len(words), LONGEST + 1), dtype=np.int64)
-    out[:, 0] = ord("^")
-    cut = [w[:LONGEST].ljust(LONGEST, "\0") for w in words]
-    if cut:
-        out[:, 1:] = np.frombuffer("".join(cut).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, LONGEST)
-    return out
+def stretches(word: str) -> list[str]:
+    """A word's beginning after a start mark and, of a longer word, every further stretch after the letter before it."""
+    return ["^" + word[:LONGEST], *(word[i:i + LONGEST + 1] for i in range(len(word) - LONGEST))]
+
+
+def letters(parts: list[str]) -> np.ndarray:
+    """Code points of stretches: what stands before them, then their characters, zero where they end."""
+    row = "".join(p.ljust(LONGEST + 1, "\0") for p in parts)
+    return np.frombuffer(row.encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, LONGEST + 1).astype(np.int64)
 
 
 def triples(chars: np.ndarray) -> Iterator[tuple[int, np.ndarray, float]]:
@@ -80,24 +83,39 @@ def norms() -> np.ndarray:
                      for n in range(LONGEST + 1)])
 
 
-def word_margins(words: list[str], weights: np.ndarray, bias: float, whole: bool = False) -> np.ndarray:
-    """Decision value of each word: the highest of its beginnings, or that of the word as a whole."""
-    chars = letters(words)
+def stretch_margins(parts: list[str], weights: np.ndarray, bias: float, whole: bool = False) -> np.ndarray:
+    """Decision value of each stretch: the highest of its beginnings, or that of the stretch as a whole."""
+    chars = letters(parts)
     sizes = (chars[:, 1:] != 0).sum(axis=1)
-    sums = np.zeros((len(words), LONGEST + 1))
+    sums = np.zeros((len(parts), LONGEST + 1))
     for k, slots, weight in triples(chars):
         sums[:, k] += weight * weights[slots]
     values = np.cumsum(sums, axis=1) / norms() + bias
     if whole:
-        return values[np.arange(len(words)), sizes]
+        return values[np.arange(len(parts)), sizes]
     length = np.arange(LONGEST + 1)
     usable = (length <= sizes[:, None]) & (length >= np.minimum(SHORTEST, sizes)[:, None])
-    return np.where(usable, values, -np.inf).max(axis=1) if len(words) else np.zeros(0)
+    return np.where(usable, values, -np.inf).max(axis=1)
+
+
+def word_margins(words: Iterable[str], weights: np.ndarray, bias: float) -> Iterator[float]:
+    """Decision value of each word: the highest of its stretches. Memory is bounded, however long a word is."""
+    parts = ((n, part) for n, word in enumerate(words) for part in stretches(word))
+    at, best = 0, -np.inf
+    while some := list(islice(parts, STRETCHES)):
+        for (n, _), value in zip(some, stretch_margins([p for _, p in some], weights, bias).tolist(), strict=True):
+            if n != at:
+                yield best
+                at, best = n, value
+            elif value > best:
+                best = value
+    if best > -np.inf:
+        yield best
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Slots and weights of each whole word's triples; words x triples, weight zero past the word's end."""
-    chars = letters(words)
+    chars = letters(["^" + w for w in words])
     sizes = (chars[:, 1:] != 0).sum(axis=1)
     parts = [(slots, np.where(k <= sizes, weight, 0.0) / norms()[sizes]) for k, slots, weight in triples(chars)]
     return np.stack([p[0] for p in parts], axis=1), np.stack([p[1] for p in parts], axis=1)
@@ -168,7 +186,7 @@ class ToxicityModel:
             if len(known) > 400_000:
                 known.clear()
                 new = list(set().union(*sets))
-            known.update(zip(new, word_margins(list(map(plain, new)), weights, bias).tolist(), strict=True))
+            known.update(zip(new, word_margins(map(plain, new), weights, bias), strict=True))
             worst = np.array([max(map(known.__getitem__, s), default=bias) for s in sets])
             return 1 / (1 + np.exp(-np.clip(slope * worst + offset, -50, 50)))
         return score
@@ -232,7 +250,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> Tox
     clean = pool[::max(1, len(pool) // CLEAN_WORDS)]
     for _ in range(6):
         weights, bias = train_machine(toxic, clean)
-        margins = word_margins(pool, weights, bias, whole=True)
+        margins = stretch_margins(["^" + w for w in pool], weights, bias, whole=True)
         worst = [pool[i] for i in np.argsort(-margins, kind="stable")[:300] if margins[i] > -0.5]
         new = set(worst) - set(clean)
         if not new:

@@ -121,6 +121,15 @@ def test_toxicity_held_out_accuracy_and_gapped_insults(spark):
     assert toxicity.without_toxic(docs(spark, tests, lang="x"), model).count() == sum(s < 0.3 for s in found.values())
 
 
+def test_toxicity_finds_an_insult_anywhere_in_a_long_word(spark):
+    # made-up corpus as above; the invented insult then stands behind other letters without a space
+    texts = [words(s, 60) + (" you grumblik" if s % 4 == 0 else "") for s in range(300)]
+    model = toxicity.fit(docs(spark, texts), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id bigint, toxic int"))
+    tests = ["ka kalominuresogrumblik lo", "ka " + "kalominu" * 5_000 + "grumblik" + "resotiva" * 3_000, "ka kalominuresotivakalo lo", "kalominu" * 5_000]
+    found = {r.doc_id: r.score >= 0.3 for r in toxicity.scores(docs(spark, tests), model).collect()}
+    assert found == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_toxicity_without_usable_labels_rejects_nothing(spark):
     none = spark.createDataFrame([(0, 0), (1, None)], "doc_id bigint, toxic int")
     model = toxicity.fit(docs(spark, ["a b", "c"]), none)
