@@ -30,6 +30,8 @@ ship(__name__)
 
 SIZE = 1024
 END_ID = 2
+#: Words whose ids each Python worker remembers; a million of them take about 200 MB.
+KNOWN_WORDS = 1_500_000
 #: Steps of the linear program; more bring it closer to its optimum.
 ROUNDS = 300
 ODD_SPACES = re.compile(r" (?=\s|$)")
@@ -42,7 +44,7 @@ class WordEncoder:
     any text. Texts with unusual white space or with special tokens are encoded whole.
     """
 
-    def __init__(self, path: str, most: int = 1_500_000) -> None:
+    def __init__(self, path: str, most: int = KNOWN_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.known, self.most = Tokenizer.from_file(path), {}, most
@@ -73,7 +75,8 @@ class WordEncoder:
         return [first + b"".join(map(self.known.__getitem__, w)) for w, first in zip(words, firsts, strict=True)]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end_id: int = END_ID,
+                     known_words: int = KNOWN_WORDS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, part, nth): documents cut to at most ``size`` ids.
 
     Every document ends with ``end_id``. Longer ones are cut into pieces of ``size`` ids, the first being the
@@ -83,7 +86,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = kept_by_worker(("words", tokenizer_path), lambda: WordEncoder(tokenizer_path))
+        encode = kept_by_worker(("words", tokenizer_path, known_words), lambda: WordEncoder(tokenizer_path, known_words))
         met, part = Counter(), TaskContext.get().partitionId()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
@@ -184,12 +187,13 @@ def places(plan: list[tuple[Counter, int]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
 
 
-def pack(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, size: int = SIZE, end_id: int = END_ID, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Place every document: (doc_id, piece, start, length, ids_crc32, sequence_id, offset), one row per piece.
 
     A null text counts as empty, and an empty one still has its end id. Repeated rows are packed each.
+    Fewer ``known_words`` save memory and take more time.
     """
-    pieces = saved(tokenized_pieces(docs, tokenizer_path, size, end_id), "token-pieces")
+    pieces = saved(tokenized_pieces(docs, tokenizer_path, size, end_id, known_words), "token-pieces")
     counts = saved(pieces.groupBy("part", "length").count(), "length-counts")
     plan = places(packing_plan({r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("count")).collect()}, size))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")

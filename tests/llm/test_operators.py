@@ -211,6 +211,13 @@ def test_packing_is_gapless_complete_and_near_the_bound(spark, tokenizers):
     assert got.sequence_id.nunique() <= -(-got.length.sum() // 1024) + 2
 
 
+def test_packing_with_few_known_words_gives_the_same_pieces(spark, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    table = docs(spark, [words(s, 300) for s in range(1200)])
+    few, many = (packing.pack(table, path, known_words=n).drop("sequence_id", "offset") for n in (50, 10**6))
+    assert few.count() >= 1200 and few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
+
+
 def test_plan_holds_exactly_what_is_needed():
     need = {1: 7, 3: 1, 250: 41, 400: 13, 511: 9, 513: 9, 1000: 3, 1024: 5}
     plan = packing.packing_plan(need)
