@@ -7,26 +7,36 @@ predicted near the mean and not near zero.
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.operators.ranking import top_k_per_group, with_global_rank
+from sparkwright.operators.ranking import with_global_rank
 from sparkwright.session import run_path
 from sparkwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no installed copy of the package
 
 SCALE = (0.5, 5.0)
+#: Viewers that meet the films in one task, and films whose ratings are predicted at once.
+GROUP, WIDEST = 50_000, 16_384
 RESULT = "user_id bigint, rank int, movie_id bigint, predicted_rating double"
 
 
 def fit(known: DataFrame) -> ALSModel:
-    """Factors of viewers (``user``) and films (``item``) from ``difference``."""
-    return ALS(userCol="user", itemCol="item", ratingCol="difference", rank=10, maxIter=10, regParam=0.1, seed=7).fit(known)
+    """Factors of viewers (``user``) and films (``item``) from ``difference``.
+
+    In every iteration each viewer's factors go to all blocks that hold one of their films, so these are few.
+    """
+    return ALS(userCol="user", itemCol="item", ratingCol="difference", rank=10, maxIter=10, regParam=0.1, seed=7,
+               numItemBlocks=4).fit(known)
 
 
 def holdout_error(known: DataFrame) -> float | None:
@@ -42,6 +52,60 @@ def holdout_error(known: DataFrame) -> float | None:
     return fit(rest).transform(test).agg(F.sqrt(F.avg(miss * miss))).first()[0]
 
 
+def highest(viewers: np.ndarray, films: np.ndarray, rated: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(viewer, film, score) of each viewer's ``k`` highest products of factors, best first, without the ``rated`` pairs.
+
+    All are positions. Films are taken in ranges that double in size, and only scores above a viewer's k-th
+    best so far are looked at, which are few in every range.
+    """
+    order = np.argsort(rated[1], kind="stable")
+    row, column = rated[0][order], rated[1][order]
+    found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
+    least, start = np.full(len(viewers), -np.inf, np.float32), 0
+    while start < len(films):
+        end = min(len(films), start + min(max(start, 8 * k), WIDEST))
+        scores = viewers @ films[start:end].T
+        a, b = np.searchsorted(column, [start, end])
+        scores[row[a:b], column[a:b] - start] = -np.inf
+        who, what = np.nonzero(scores > least[:, None])
+        who, what, score = (np.concatenate(c) for c in zip(found, (who, what + start, scores[who, what]), strict=True))
+        order = np.lexsort((what, -score, who))
+        who, what, score = who[order], what[order], score[order]
+        place = np.arange(len(who)) - np.searchsorted(who, who)
+        least[who[place == k - 1]] = score[place == k - 1]
+        found = tuple(c[place < k] for c in (who, what, score))
+        start = end
+    return found
+
+
+def best_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
+    """(user, item, rank, rating): the ``k`` items of highest predicted rating that are not in ``rated``, for every user.
+
+    Each group of users meets all items at once, so no candidates but the result leave a task.
+    """
+    users = model.userFactors.join(rated.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("items")), "id")
+    groups = max(3 * rated.sparkSession.sparkContext.defaultParallelism, -(-model.userFactors.count() // GROUP))
+    users = users.withColumn("part", F.col("id") % groups).repartition(groups, "part")
+    items = model.itemFactors.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(groups, "part")
+
+    def factors(column: pa.ChunkedArray) -> np.ndarray:
+        return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+    def run(some: pa.Table, films: pa.Table) -> pa.Table:
+        films, out = films.sort_by("id"), []
+        numbers, known = films["id"].to_numpy(), factors(films["features"])
+        for at in range(0, some.num_rows if len(numbers) else 0, 256):
+            part = some.slice(at, 256).combine_chunks()
+            lists = part["items"].combine_chunks()
+            seen = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), np.searchsorted(numbers, lists.flatten().to_numpy())
+            who, what, score = highest(factors(part["features"]), known, seen, k)
+            rank = np.arange(len(who)) - np.searchsorted(who, who) + 1
+            out.append(pa.table([part["id"].to_numpy()[who], numbers[what], rank.astype(np.int32), score], ["user", "item", "rank", "rating"]))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.int32(), pa.float32())],
+                                                          ["user", "item", "rank", "rating"])
+    return users.groupBy("part").cogroup(items.groupBy("part")).applyInArrow(run, "user int, item int, rank int, rating float")
+
+
 def recommend(ratings: DataFrame, work_dir: str, k: int = 10, report: Callable[[float | None], None] | None = None) -> DataFrame:
     """The ``k`` films with the highest predicted rating among those that a viewer has not rated, for every viewer.
 
@@ -72,17 +136,8 @@ def recommend(ratings: DataFrame, work_dir: str, k: int = 10, report: Callable[[
     else:
         log.warning("error on held-out ratings: %s", error)
 
-    model = fit(known)
-    # Whoever rated n films finds k others among their best k + n. Viewers are taken by the magnitude of n.
-    sizes = rated.groupBy("user").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size"))
-    sizes.write.parquet(f"{work_dir}/sizes")
-    sizes = spark.read.parquet(f"{work_dir}/sizes")
-    best = reduce(DataFrame.union, (
-        model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 2 ** size)
-        for size in sorted(r[0] for r in sizes.select("size").distinct().collect())))
-    new = best.select("user", F.inline("recommendations")).join(rated.select("user", "item"), ["user", "item"], "left_anti")
-    first = top_k_per_group(new, ["user"], [F.desc("rating"), F.asc("item")], k)
-    return first.join(users, "user").join(items, "item").select(
+    best = best_unrated(fit(known), rated, k)
+    return best.join(users, "user").join(items, "item").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "movie_id", (F.col("rating").cast("double") + mean).alias("predicted_rating"))
 
 

@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+
 from sparkwright.ml import recommendations
 from sparkwright.plans import film_audiences
 
@@ -26,6 +28,27 @@ def test_viewers_get_unrated_films_of_their_taste(spark, scratch_dir):
     assert all(by_place[user, rank] >= by_place[user, rank + 1] for user, rank in by_place if rank < 10)
 
 
+def test_best_of_many_films_leave_out_the_rated_ones():
+    r = np.random.default_rng(5)
+    viewers, films = r.normal(size=(40, 4)).astype(np.float32), r.normal(size=(3000, 4)).astype(np.float32)
+    films[1500:] = films[:1500]  # equal scores go to the film that comes first
+    scores = viewers @ films.T
+    rated = np.repeat(np.arange(40), 30), np.argsort(-scores, axis=1)[:, :60:2].ravel()
+    who, what, score = recommendations.highest(viewers, films, rated, 10)
+    scores[rated] = -np.inf
+    order = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert (who == np.repeat(np.arange(40), 10)).all() and (np.abs(score - scores[who, order.ravel()]) < 1e-5).all()
+    assert (what == order.ravel()).mean() > 0.95 and not set(zip(who, what)) & set(zip(*rated))
+
+
+def test_candidates_do_not_leave_their_task(spark):
+    # One row for each recommended film, and no product of the viewers' and the films' parts in the plan.
+    known = spark.range(400).selectExpr("cast(id % 20 as int) user", "cast(id * 7 % 50 as int) item", "cast(id % 3 as float) difference")
+    best = recommendations.best_unrated(recommendations.fit(known), known, 3)
+    assert best.count() == 60
+    assert "CartesianProduct" not in best._jdf.queryExecution().toString()
+
+
 def test_no_ratings_no_recommendations(spark, scratch_dir):
     assert recommendations.recommend(spark.createDataFrame([], RATINGS), os.path.join(scratch_dir, "none")).count() == 0
 
