stream_hashtag_counts: sliding windows are put together after the shuffle

Symptom: The job shuffled many times the size of the posts it read, and 30 windows were counted for every 2-second pane before the shuffle.
Evidence: On 301,200 posts, 253,316 pane counts became 4.4 million window rows, which made 83 of the 91 MB shuffled and took over half of the CPU time.
Fix: Panes are shuffled by hashtag and ten-window stretch of time; a running total over them then gives every window. Other windowed counts (stream_error_windows, stream_line_counts) use the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 248 -> 148 s, shuffle 0.76 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 273 -> 42 MB; at 6 GB of input CPU 435 -> 283 s, shuffle 1.66 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 487 -> 101 MB; with hot keys, at 1 GB of input CPU 203 -> 160 s, shuffle 0.76 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 273 -> 42 MB.

@@ -116,8 +116,7 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str, size: str = WINDOW
     when the result is read. ``run`` takes path, checkpoint, trigger and keep_running.
     """
     tags = hashtags(io.table_stream(spark, data_dir, "posts"))
-    parts = partial_results(tags, "hashtag_counts", lambda batch: pane_counts(batch, "hashtag", slide), **run)
-    panes = parts.groupBy("pane_start", "hashtag").agg(F.sum("occurrences").alias("occurrences"))
+    panes = partial_results(tags, "hashtag_counts", lambda batch: pane_counts(batch, "hashtag", slide), **run)
     return windows_from_pane_counts(panes, "hashtag", size, slide).select(
         "window_start", "window_end", "hashtag", "occurrences")
 

@@ -230,6 +230,27 @@ def test_pane_assembly_equals_direct_sliding_windows(spark, sf0001):
     assert _sorted(assembled) == _sorted(direct)
 
 
+@pytest.mark.parametrize("key", ["token", None])
+def test_windows_of_panes_counted_in_parts(spark, key):
+    # made-up rows for the test: gaps, a time before 1970, repeats, a missing key and a missing time
+    at = [dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s) for s in (0, 1, 9, 10, 98, 99, 100, 101, 590, 601, 7200)]
+    rows = [(t, token) for t in [*at, dt.datetime(1969, 12, 31, 23, 59, 59)] for token in ("a", "a", None)]
+    rows = spark.createDataFrame([*rows, (None, "a"), (at[0], "b")], "ts timestamp, token string")
+    direct = logs.windowed_counts(rows, key, "10 seconds", "2 seconds", lateness=None)
+    panes = logs.pane_counts(rows, key, "2 seconds").union(logs.pane_counts(rows.limit(20), key, "2 seconds"))
+    direct_again = logs.windowed_counts(rows.union(rows.limit(20)), key, "10 seconds", "2 seconds", lateness=None)
+    for parts, expected in ((logs.pane_counts(rows, key, "2 seconds"), direct), (panes, direct_again)):
+        got = logs.windows_from_pane_counts(parts, key, "10 seconds", "2 seconds")
+        assert got.dtypes == expected.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_panes_are_shuffled_and_not_their_windows(spark):
+    panes = spark.range(9).selectExpr("timestamp_seconds(id * 2) pane_start", "concat('#', id % 3) hashtag", "id + 1 occurrences")
+    plan = logs.windows_from_pane_counts(panes, "hashtag", "60 seconds", "2 seconds")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Generate explode" in plan[:plan.index("Exchange")]
+
+
 def test_hashtag_archive_restart_without_loss_or_repeats(spark, sf0001, scratch_dir):
     table = read_table(spark, sf0001, "posts")
     src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
