stream_trending: live reports key a window by one timestamp

Symptom: After the windows of the returned result stopped being shuffled (322 -> 152 MB on 301,200 posts), most of the shuffle left was that of the live reports.
Evidence: The live reports shuffle every hashtag of every window, 5.4 million rows and 110 of the 152 MB; each row carried the start and the end of its window.
Fix: trending_reports groups by the last moment of a window alone and works out start and end afterwards. Reports and their timing stay the same. The streaming state has new keys, so a checkpoint written before this change cannot be resumed; start with a new checkpoint and path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 655 s, shuffle 2.54 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 340 -> 136 MB; at 6 GB of input CPU 1244 -> 883 s, shuffle 5.69 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.76 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 487 -> 136 MB; with hot keys, at 1 GB of input CPU 784 -> 551 s, shuffle 2.54 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 340 -> 136 MB.

@@ -58,15 +58,17 @@ def trending_reports(stream: DataFrame, path: str, checkpoint: str, k: int = 10,
 
     Two chained aggregations in ``append`` mode: hashtags are first counted per tumbling
     pane of one slide (each occurrence counted once), then pane counts are summed into the
-    sliding windows holding each pane. A window's counts arrive together in one micro-batch
-    after the watermark passes its end; each micro-batch is ranked and written to its own
-    ``batch_id`` folder, so a restart never repeats a report.
+    sliding windows holding each pane. There a window is keyed by its last moment alone, as
+    every hashtag of every window is shuffled and kept in state. A window's counts arrive
+    together in one micro-batch after the watermark passes its end; each micro-batch is
+    ranked and written to its own ``batch_id`` folder, so a restart never repeats a report.
     """
     tags = hashtags(stream).withWatermark("ts", lateness)
     panes = tags.groupBy(F.window("ts", slide).alias("pane"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
-    w = F.window(F.window_time("pane"), size, slide)
-    counts = (panes.groupBy(w.alias("w"), "hashtag").agg(F.sum("n").alias("occurrences"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    windows = panes.select(F.window(F.window_time("pane"), size, slide).alias("w"), "hashtag", "n")
+    end = F.timestamp_micros(F.unix_micros("last") + F.lit(1))
+    counts = (windows.groupBy(F.window_time("w").alias("last"), "hashtag").agg(F.sum("n").alias("occurrences"))
+              .select((end - F.lit(size).cast("interval")).alias("window_start"), end.alias("window_end"),
                       "hashtag", "occurrences"))
     return io.versioned(counts, path, checkpoint, output_mode="append", trigger=trigger,
                         transform=lambda batch, _id: rank_windows(batch, k))

@@ -132,6 +132,23 @@ def test_trending_reports_close_windows_once(spark, scratch_dir):
     assert per_window.count() == 0
 
 
+def test_trending_reports_keep_one_time_per_window(spark, scratch_dir, capsys):
+    # made-up posts for the test: a repeated one, one without a time, and one that closes the others' windows
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    base = dt.datetime(2026, 3, 2)
+    rows = [(1, base, "a", "#x #y"), (1, base, "a", "#x #y"), (2, None, "b", "#z"),
+            (3, base + dt.timedelta(milliseconds=1600), "c", "#y # x#y"), (4, base + dt.timedelta(hours=1), "d", "#w")]
+    table = spark.createDataFrame(rows, "post_id long, ts timestamp, author string, text string")
+    table.coalesce(1).write.parquet(src)
+    query = io.run(posts.trending_reports(io.folder_stream(spark, src, "posts"), out, f"{out}-ckpt", size="3 seconds",
+                                          slide="1500 milliseconds", lateness="10 minutes", trigger=None))
+    query.explain()
+    assert "HashAggregate(keys=[window_time(w)" in capsys.readouterr().out
+    expected = posts.rank_windows(logs.windowed_counts(posts.hashtags(table), "hashtag", "3 seconds", "1500 milliseconds"))
+    closed = expected.where(F.col("window_start") < F.lit(base + dt.timedelta(minutes=1)))
+    assert closed.count() and _sorted(io.all_batches(spark, out).drop("batch_id")) == _sorted(closed)
+
+
 def test_text_stream_and_for_each_batch(spark, sf0001, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     _write_parts(spark, read_table(spark, sf0001, "posts"), src, "post_id", 2)
