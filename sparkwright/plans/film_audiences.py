@@ -16,9 +16,11 @@ def shared_audiences(ratings: DataFrame, k: int = 10, liked: float = 4.0) -> Dat
     A viewer likes a film that they rated ``liked`` or more at least once. Similarity is the share of viewers
     who like both among those who like either. Pairs of films are counted in the tasks that join them, so the
     shuffle carries counts and not each viewer's pairs; a viewer has at most one like per film of the catalogue.
+    Likes are gathered per viewer, so the shuffle that drops repeated ones also serves the join.
     """
-    likes = ratings.where((F.col("rating") >= liked) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).select(
-        "user_id", "movie_id").distinct()
+    liking = ratings.where((F.col("rating") >= liked) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    likes = liking.groupBy("user_id").agg(F.collect_set("movie_id").alias("films")).select(
+        "user_id", F.explode("films").alias("movie_id"))
     met = likes.alias("l").join(likes.alias("r"), F.expr("l.user_id = r.user_id and l.movie_id < r.movie_id"))
     shared = met.groupBy(F.col("l.movie_id").alias("a"), F.col("r.movie_id").alias("b")).agg(F.count("*").alias("shared_viewers"))
     sizes = likes.groupBy("movie_id").agg(F.count("*").alias("viewers"))

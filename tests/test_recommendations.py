@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 
@@ -60,3 +61,10 @@ def test_similar_films_share_viewers(spark):
     got = film_audiences.shared_audiences(spark.createDataFrame(rows, RATINGS))
     assert sorted(tuple(row) for row in got.collect()) == [
         (1, 1, 2, 2, 2 / 3), (1, 2, 3, 1, 1 / 3), (2, 1, 1, 2, 2 / 3), (3, 1, 1, 1, 1 / 3)]
+
+
+def test_likes_are_shuffled_by_viewer_alone(spark):
+    ratings = spark.range(60).selectExpr("id % 7 user_id", "id % 11 movie_id", "4.0D rating", "id rated_at")
+    plan = film_audiences.shared_audiences(ratings)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert {re.sub(r"#\d+L?", "", keys) for keys in dealt if "user_id" in keys} == {"user_id"}
